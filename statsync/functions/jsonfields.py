@@ -45,6 +45,19 @@ def field(obj, name: str) -> Column:
     return F.try_element_at(entries, F.lit(-1))["value"]
 
 
+def fields_of(obj, names) -> Column:
+    """A struct with the value of each normalised field name in ``names``, found in one
+    pass over the record's keys (the last spelling wins when several collide)."""
+    names = list(names)
+    empty = F.struct(*[F.lit(None).cast("variant").alias(n) for n in names])
+
+    def step(acc, e):
+        norm = normalise_name(e["key"])
+        return F.struct(*[F.when(norm == F.lit(n), e["value"]).otherwise(acc[n]).alias(n) for n in names])
+
+    return F.aggregate(F.map_entries(col_of(obj)), empty, step)
+
+
 def is_json_number(v) -> Column:
     return F.schema_of_variant(col_of(v)).rlike(_NUMBER_TYPES)
 

@@ -33,9 +33,20 @@ PLAIN_INTEGRAL = r"^[+-]?[0-9]+(\.0+)?$"
 EXACT_DECIMAL = "decimal(38,12)"
 
 
+# The same set without the plain space, which ``F.trim`` already removes.
+_OTHER_WHITESPACE = WHITESPACE_CHARS.replace(" ", "")
+
+
 def utrim(c) -> Column:
-    """Remove Unicode white space from both ends of a string column (no regex)."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
+    """Remove Unicode white space from both ends of a string column.
+
+    Plain spaces go with ``F.trim``, which is cheap; the full character-set trim runs
+    only on the rare values whose first or last character is other white space.
+    """
+    t = F.trim(col_of(c))
+    other = F.lit(_OTHER_WHITESPACE)
+    edge = (F.instr(other, F.substr(t, F.lit(1), F.lit(1))) > 0) | (F.instr(other, F.substr(t, F.lit(-1), F.lit(1))) > 0)
+    return F.when(edge, F.btrim(t, F.lit(WHITESPACE_CHARS))).otherwise(t)
 
 
 def blank_to_null(c) -> Column:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statsync.operators.partitioning import spread
 from statsync.operators.ranking import arg_max
 from statsync.plans.series import _series, clean_series_exact, coerce_lines_exact
 from statsync.sources.tables import read_table
@@ -43,7 +44,7 @@ def best_year(clean_exact: DataFrame, periods: Sequence[str] | None = None) -> D
 def best_year_coerce(raw: DataFrame) -> DataFrame:
     """The lenient profile's best year: raw ids, every line summed, an all-missing
     year sums to 0, lines without id or year are discarded."""
-    lines = coerce_lines_exact(raw).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
+    lines = coerce_lines_exact(spread(raw)).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
     totals = lines.groupBy("series_id", "year").agg(
         F.coalesce(F.sum("value_exact"), F.lit(0).cast("decimal(38,12)")).alias("total_exact")
     )

@@ -24,18 +24,21 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "population_docs")
 
 
+RECORD_FIELDS = ["nation_id", "nation", "year", "population"]
+
+
 def parsed_documents(docs: DataFrame) -> DataFrame:
-    """Each payload with its parse (``doc``), its record array (``data``) and flags.
+    """Each payload with its parse and flags.
 
-    ``usable`` is true for status 200 with an array under ``data``; ``clean_ok`` also
-    requires every record's year and population to be a number or a plain decimal text.
+    ``data`` holds one struct per record with the raw (VARIANT) value of each
+    normalised field; ``usable`` is true for status 200 with an array under ``data``;
+    ``clean_ok`` also requires every record's year and population to be a number or a
+    plain decimal text. Everything is computed inside the document's own row.
     """
     p = docs.select("landing_id", "key", "landed_at", "http_status", J.parse("body").alias("doc"))
-    p = p.withColumn("data", J.data_array("doc"))
-    junk = F.exists(
-        "data",
-        lambda r: J.is_junk_number(J.field(J.as_object(r), "year")) | J.is_junk_number(J.field(J.as_object(r), "population")),
-    )
+    p = p.select("landing_id", "key", "landed_at", "http_status",
+                 F.transform(J.data_array("doc"), lambda r: J.fields_of(J.as_object(r), RECORD_FIELDS)).alias("data"))
+    junk = F.exists("data", lambda r: J.is_junk_number(r["year"]) | J.is_junk_number(r["population"]))
     usable = (F.col("http_status") == 200) & F.col("data").isNotNull()
     return p.withColumn("usable", usable).withColumn("clean_ok", usable & ~junk)
 
@@ -52,9 +55,10 @@ def landing_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def _records(parsed: DataFrame) -> DataFrame:
-    r = parsed.select("landing_id", "landed_at", F.posexplode("data").alias("position", "rec"))
-    return r.select("landing_id", "landed_at", F.col("position").cast("bigint").alias("position"),
-                    J.as_object("rec").alias("obj"))
+    """One row per record: (landing_id, landed_at, position, f) with ``f`` the struct of
+    raw field values."""
+    r = parsed.select("landing_id", "landed_at", F.posexplode("data").alias("position", "f"))
+    return r.withColumn("position", F.col("position").cast("bigint"))
 
 
 def clean_records(parsed: DataFrame) -> DataFrame:
@@ -62,22 +66,22 @@ def clean_records(parsed: DataFrame) -> DataFrame:
     r = _records(parsed.where("clean_ok"))
     return r.select(
         "landing_id", "landed_at", "position",
-        utrim(J.as_text(J.field("obj", "nation_id"))).alias("nation_id"),
-        utrim(J.as_text(J.field("obj", "nation"))).alias("nation"),
-        J.numeric_value(J.field("obj", "year")).cast("bigint").alias("year"),
-        J.numeric_value(J.field("obj", "population")).cast("bigint").alias("population"),
+        utrim(J.as_text(F.col("f.nation_id"))).alias("nation_id"),
+        utrim(J.as_text(F.col("f.nation"))).alias("nation"),
+        J.numeric_value(F.col("f.year")).cast("bigint").alias("year"),
+        J.numeric_value(F.col("f.population")).cast("bigint").alias("population"),
     )
 
 
 def coerce_records(parsed: DataFrame) -> DataFrame:
     """Records of usable documents under the lenient reading."""
-    r = _records(parsed.where("usable"))
-    year = J.numeric_value(J.field("obj", "year"))
+    r = _records(parsed.where("usable")).select(
+        "landing_id", "landed_at", "position", "f", J.numeric_value(F.col("f.year")).alias("_year"))
     return r.select(
         "landing_id", "landed_at", "position",
-        J.as_text(J.field("obj", "nation_id")).alias("nation_id"),
-        F.when(year == F.floor(year), year.cast("bigint")).alias("year"),
-        J.numeric_value(J.field("obj", "population")).cast("double").alias("population"),
+        J.as_text(F.col("f.nation_id")).alias("nation_id"),
+        F.when(F.col("_year") == F.floor("_year"), F.col("_year").cast("bigint")).alias("year"),
+        J.numeric_value(F.col("f.population")).cast("double").alias("population"),
     )
 
 
@@ -206,17 +210,25 @@ def population_doc_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = recs.select(
         "landing_id", "position",
         F.explode(F.array(
-            F.struct(F.lit("year").alias("field"), J.field("obj", "year").alias("v")),
-            F.struct(F.lit("population").alias("field"), J.field("obj", "population").alias("v")),
-        )).alias("f"),
+            F.struct(F.lit("year").alias("field"), F.col("f.year").alias("v")),
+            F.struct(F.lit("population").alias("field"), F.col("f.population").alias("v")),
+        )).alias("x"),
     )
-    bad = fields.where(J.is_junk_number(F.col("f.v")))
-    return bad.select("landing_id", "position", F.col("f.field").alias("field"), J.compact_json(F.col("f.v")).alias("raw"))
+    bad = fields.where(J.is_junk_number(F.col("x.v")))
+    return bad.select("landing_id", "position", F.col("x.field").alias("field"), J.compact_json(F.col("x.v")).alias("raw"))
+
+
+def raw_records(docs: DataFrame) -> DataFrame:
+    """(landing_id, position, obj) for every record of usable documents, ``obj`` the
+    record as ``map<string, variant>`` with its raw field names."""
+    p = docs.where(F.col("http_status") == 200).select("landing_id", J.data_array(J.parse("body")).alias("data"))
+    r = p.select("landing_id", F.posexplode("data").alias("position", "rec"))
+    return r.select("landing_id", F.col("position").cast("bigint").alias("position"), J.as_object("rec").alias("obj"))
 
 
 def population_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record field name, its normalised form, usage counts and collisions."""
-    recs = _records(parsed_documents(_docs(spark, data_dir)).where("usable"))
+    recs = raw_records(_docs(spark, data_dir))
     names = recs.select("landing_id", "position", F.explode(F.map_keys("obj")).alias("raw_name"))
     per_name = names.groupBy("raw_name").agg(
         F.count(F.lit(1)).alias("n_records"),

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsync.functions.text import clean_text, parse_decimal, parse_integral, utrim
-from statsync.operators.dedup import keep_last
+from statsync.functions.text import blank_to_null, parse_decimal, parse_integral, utrim
+from statsync.operators.partitioning import spread
 from statsync.sources.tables import read_table
 
 SERIES_KEY = ["series_id", "year", "period"]
@@ -25,9 +25,17 @@ LINE_ORDER = ["published_at", "file_key", "line_no"]
 TEXT_FIELDS = ["series_id", "year", "period", "value", "footnote_codes"]
 
 
+def _trimmed(raw: DataFrame, fields) -> DataFrame:
+    """Trim in its own projection; the NULL-for-empty step then reads the trimmed
+    column instead of repeating the trim (Spark does not merge projections that would
+    duplicate an expensive expression)."""
+    return raw.select(*LINE_ID, *[utrim(c).alias(c) for c in fields], *[c for c in raw.columns if c not in LINE_ID and c not in fields])
+
+
 def trim_lines(raw: DataFrame) -> DataFrame:
     """One row per raw line; every text field trimmed, empty text NULL."""
-    return raw.select(*LINE_ID, *[clean_text(c).alias(c) for c in TEXT_FIELDS])
+    t = _trimmed(raw.select(*LINE_ID, *TEXT_FIELDS), TEXT_FIELDS)
+    return t.select(*LINE_ID, *[blank_to_null(c).alias(c) for c in TEXT_FIELDS])
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
@@ -36,18 +44,14 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     Adds ``value_exact`` (exact decimal), ``value`` (double) and ``reason``: the first
     field in (series_id, year, period, value) that is missing after the rules, or NULL.
     """
-    t = raw.select(
-        *LINE_ID,
-        clean_text("series_id").alias("series_id"),
-        clean_text("year").alias("year_text"),
-        clean_text("period").alias("period"),
-        F.col("value").alias("raw_value"),
-        clean_text("value").alias("value_text"),
-    )
+    src = raw.select(*LINE_ID, "series_id", "year", "period", "value", F.col("value").alias("raw_value"))
+    t = _trimmed(src, ["series_id", "year", "period", "value"])
     t = t.select(
-        *LINE_ID, "series_id", "period", "raw_value",
-        parse_integral("year_text", trimmed=True).alias("year"),
-        parse_decimal("value_text", trimmed=True).alias("value_exact"),
+        *LINE_ID, "raw_value",
+        blank_to_null("series_id").alias("series_id"),
+        blank_to_null("period").alias("period"),
+        parse_integral("year", trimmed=True).alias("year"),
+        parse_decimal("value", trimmed=True).alias("value_exact"),
     )
     reason = (
         F.when(F.col("series_id").isNull(), F.lit("series_id"))
@@ -64,9 +68,18 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 
 
 def clean_series_exact(raw: DataFrame) -> DataFrame:
-    """Clean-profile table with the exact decimal value kept as ``value_exact``."""
-    lines = valid_lines(raw).select(*SERIES_KEY, *LINE_ORDER, "value_exact", "value")
-    return keep_last(lines, SERIES_KEY, LINE_ORDER, carry=["value_exact", "value"])
+    """Clean-profile table with the exact decimal value kept as ``value_exact``.
+
+    Lines failing the rules get a NULL ordering, which ``max_by`` ignores, so no filter
+    sits below the aggregate: every trim and parse runs once per line, and groups made
+    only of failing lines are dropped on the aggregate's (small) output.
+    """
+    t = typed_lines(spread(raw))
+    ok = F.col("reason").isNull()
+    order = F.when(ok, F.struct(*[F.col(c) for c in LINE_ORDER]))
+    last = F.max_by(F.struct("value_exact", "value"), order).alias("_last")
+    agg = t.groupBy(*SERIES_KEY).agg(last)
+    return agg.where(F.col("_last").isNotNull()).select(*SERIES_KEY, "_last.value_exact", "_last.value")
 
 
 def clean_series(raw: DataFrame) -> DataFrame:
@@ -80,22 +93,23 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
     return bad.groupBy(*LINE_ID).agg(F.first("reason").alias("reason"), F.first("raw_value").alias("raw_value"))
 
 
-def coerce_lines(raw: DataFrame) -> DataFrame:
-    """The lenient profile: raw ids and periods, numeric year and value, nothing dropped."""
-    return raw.select(
-        *LINE_ID,
-        F.col("series_id"),
-        parse_integral("year").alias("year"),
-        F.col("period"),
-        parse_decimal("value").cast("double").alias("value"),
+def coerce_lines_exact(raw: DataFrame) -> DataFrame:
+    """The lenient profile with the exact decimal value: raw ids and periods, numeric
+    year and value where the text (ignoring white space at both ends) is a plain
+    decimal, nothing dropped."""
+    src = raw.select(*LINE_ID, "series_id", "period", F.col("year").alias("_year"), F.col("value").alias("_value"))
+    t = _trimmed(src, ["_year", "_value"])
+    return t.select(
+        *LINE_ID, "series_id", "period",
+        parse_integral("_year", trimmed=True).alias("year"),
+        parse_decimal("_value", trimmed=True).alias("value_exact"),
     )
 
 
-def coerce_lines_exact(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "series_id", parse_integral("year").alias("year"), "period",
-        parse_decimal("value").alias("value_exact"),
-    )
+def coerce_lines(raw: DataFrame) -> DataFrame:
+    """The lenient profile: raw ids and periods, numeric year and value, nothing dropped."""
+    c = coerce_lines_exact(raw)
+    return c.select(*LINE_ID, "series_id", "year", "period", F.col("value_exact").cast("double").alias("value"))
 
 
 def load_report(raw: DataFrame) -> DataFrame:
@@ -149,9 +163,11 @@ def write_clean_series(spark: SparkSession, raw: DataFrame, out_dir: str) -> dic
 
 def series_revision_history(raw: DataFrame) -> DataFrame:
     """Per observation: distinct lines, distinct values, first and kept value."""
-    lines = valid_lines(raw).select(*SERIES_KEY, *LINE_ID, "value")
-    # Exact repeats of a line collapse to one row before the per-key aggregate.
-    distinct_lines = lines.groupBy(*SERIES_KEY, *LINE_ID).agg(F.first("value").alias("value"))
+    t = typed_lines(spread(raw))
+    # Exact repeats of a line collapse to one row; the validity test is applied to the
+    # collapsed rows so the parse is not repeated below the aggregate.
+    collapsed = t.groupBy(*SERIES_KEY, *LINE_ID).agg(F.max(F.when(F.col("reason").isNull(), F.col("value"))).alias("value"))
+    distinct_lines = collapsed.where(F.col("value").isNotNull())
     order = F.struct(*[F.col(c) for c in LINE_ORDER])
     agg = distinct_lines.groupBy(*SERIES_KEY).agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -103,12 +103,14 @@ def test_normalised_names_and_collisions(spark, docs):
 
 
 def test_rejections_list_junk_fields(spark, docs):
+    from pyspark.sql import functions as F
+
     from statsync.functions import jsonfields as J
 
     parsed = P.parsed_documents(docs).where("usable")
     recs = P._records(parsed)
-    bad = recs.where(J.is_junk_number(J.field("obj", "population"))).select(
-        "landing_id", "position", J.compact_json(J.field("obj", "population")).alias("raw")).collect()
+    bad = recs.where(J.is_junk_number(F.col("f.population"))).select(
+        "landing_id", "position", J.compact_json(F.col("f.population")).alias("raw")).collect()
     assert sorted((r.landing_id, r.position, r.raw) for r in bad) == [(0, 0, json.dumps("1,000")), (2, 0, '"n/a"')]
 
 
