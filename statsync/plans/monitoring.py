@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsync.functions.columns import micros_between, whole_seconds_between
-from statsync.functions.text import clean_text
+from statsync.functions.text import clean_text, utrim
 from statsync.plans.series import _series, clean_series
 
 VERSION = ["file_key", "published_at"]
@@ -37,7 +37,7 @@ def late_series_lines(spark: SparkSession, data_dir: str, lag_hours: float = 24.
 
 def file_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file version: distinct lines, last line number, landing window, distinct series."""
-    raw = _series(spark, data_dir).select(*VERSION, "line_no", "landed_at", clean_text("series_id").alias("sid"))
+    raw = _series(spark, data_dir).select(*VERSION, "line_no", "landed_at", utrim("series_id").alias("sid"))
     # Copies of a line share every field, so one row per line is enough below.
     lines = raw.groupBy(*VERSION, "line_no").agg(
         F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"), F.first("sid").alias("sid"))
