@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +14,11 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     """Join a fact table to a dimension, broadcasting the dimension only when its row
     count is proven small.
 
-    The dimension is persisted (memory and disk, recomputable from lineage if an
-    executor is lost) and counted; at or under ``max_broadcast_rows`` it is broadcast,
-    so the fact side is not shuffled at all. Above the bound the join is left to the
+    The dimension's rows are counted first (dimensions are small derived tables, so
+    the extra pass is cheap); at or under ``max_broadcast_rows`` it is broadcast, so
+    the fact side is not shuffled at all. Above the bound the join is left to the
     planner (sort-merge with adaptive skew handling).
     """
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     n = dim.count()
     if n <= max_broadcast_rows:
         dim = F.broadcast(dim)

@@ -148,15 +148,16 @@ def series_load_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_series(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
-    """Write the cleaned table, the quarantine and the line counts under ``out_dir``.
+    """Write the cleaned table, the quarantine and the line counts under ``out_dir``
+    (a folder that does not exist yet).
 
     Returns the counts (read, dropped, kept), also written as ``counts``.
     """
     clean = clean_series(raw)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/series")
-    quarantined_lines(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean.write.parquet(f"{out_dir}/series")
+    quarantined_lines(raw).write.parquet(f"{out_dir}/quarantine")
     counts = load_report(raw)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    counts.write.parquet(f"{out_dir}/counts")
     row = spark.read.parquet(f"{out_dir}/counts").first()
     return row.asDict()
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from statsync.plans import links as L
 from statsync.plans import mirror as M
 from statsync.plans.ingest import run_mirror
-from statsync.sinks.objects import write_objects
 from statsync.sources.objects import read_store
 
 BASE = "https://files.example.org/pub/ts/pr/"
@@ -119,17 +118,33 @@ def test_failed_directory_changes_nothing(spark):
     assert "pr/pr.old" not in got
 
 
-def test_mirror_job_on_a_store_folder(spark, tmp_dir):
+def test_mirror_job_writes_a_new_state(spark, tmp_dir):
     pages, remote, stored = _mirror_inputs(spark)
-    root = f"{tmp_dir}/store"
-    write_objects(stored.select("key", "content"), root)
     fetched = remote.select("url", "status", "content")
-    first = {r.key: r.action for r in run_mirror(spark, pages, root, f"{tmp_dir}/audit", fetched=fetched).collect()}
+    first = {r.key: r.action for r in run_mirror(spark, pages, stored, f"{tmp_dir}/run1", fetched=fetched).collect()}
     assert first["pr/pr.class"] == "new"
-    state = {r.key: bytes(r.content) for r in read_store(spark, root).collect()}
+    state_df = spark.read.parquet(f"{tmp_dir}/run1/store")
+    state = {r.key: bytes(r.content) for r in state_df.collect()}
     assert state["pr/pr.class"] == b"c1" and state["pr/pr.series"] == b"s2" and state["pr/pr.empty"] == b""
     assert "pr/pr.old" not in state and "pr/.lock" not in state
     assert state["population.json"] == b"{}" and state["other/x"] == b"x"
-    second = {r.action for r in run_mirror(spark, pages, root, f"{tmp_dir}/audit", fetched=fetched).collect()}
+    second = {r.action for r in run_mirror(spark, pages, state_df, f"{tmp_dir}/run2", fetched=fetched).collect()}
     assert second == {"unchanged"}
-    assert spark.read.parquet(f"{tmp_dir}/audit").count() == len(first) + 4
+    audit = spark.read.parquet(f"{tmp_dir}/run*/audit")
+    assert audit.count() == len(first) + 4
+
+
+def test_landing_creates_objects_without_touching_existing(spark, tmp_dir):
+    docs = spark.createDataFrame(
+        [(1, "k", T0, "u", 200, '{"data": []}'), (2, "k", T0, "u", 500, "oops"), (3, "k", T0, "u", 200, "{bad")],
+        "landing_id bigint, key string, landed_at timestamp, source_url string, http_status int, body string")
+    from statsync.plans.ingest import land_population
+
+    got = {r.landing_id: (r.valid, r.stored_key) for r in land_population(spark, docs, f"{tmp_dir}/store", f"{tmp_dir}/run").collect()}
+    assert got[1][0] and got[1][1].endswith("/population.json") and got[2] == (False, None)
+    objects = {r.key: bytes(r.content) for r in read_store(spark, f"{tmp_dir}/store").collect()
+               if not r.key.startswith(".statsync")}
+    assert objects == {got[1][1]: b'{"data": []}'}
+    # A second landing of the same payload leaves the object as it is.
+    land_population(spark, docs, f"{tmp_dir}/store", f"{tmp_dir}/run2")
+    assert {r.key for r in read_store(spark, f"{tmp_dir}/store").collect() if not r.key.startswith(".statsync")} == set(objects)
