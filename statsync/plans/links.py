@@ -29,11 +29,16 @@ def links_of(pages: DataFrame) -> DataFrame:
                         clean_href("raw").alias("href"))
 
 
+def status_ok(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("status") == 200)
+
+
 def current_listings(pages: DataFrame) -> DataFrame:
-    """Per directory URL, its latest successful fetch (fetched_at, then page_id)."""
-    ok = successful_fetches(pages).select("url", "page_id", "fetched_at")
+    """Per directory URL, its latest status-200 fetch (fetched_at, then page_id); a
+    fetch without a body simply has no links."""
+    ok = status_ok(pages).select("url", "page_id", "fetched_at")
     latest = keep_last(ok, ["url"], ["fetched_at", "page_id"], carry=["page_id"])
-    return successful_fetches(pages).join(latest, ["url", "page_id"], "left_semi")
+    return status_ok(pages).join(latest, ["url", "page_id"], "left_semi")
 
 
 def file_links_of(links: DataFrame, root: str = LISTING_ROOT) -> DataFrame:
@@ -83,7 +88,7 @@ def listing_history_diff(spark: SparkSession, data_dir: str, root: str = LISTING
     """File keys that appeared or disappeared between consecutive successful fetches."""
     from pyspark.sql import Window
 
-    ok = successful_fetches(_pages(spark, data_dir))
+    ok = status_ok(_pages(spark, data_dir))
     # Fetches of one URL are few; the window runs over pages, not over links.
     w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     fetches = ok.select("url", "page_id", (F.row_number().over(w) - 1).alias("seq"))
@@ -121,7 +126,7 @@ def directory_tree(pages: DataFrame, start_url: str, max_depth: int = 64, checkp
             break
         reached = reached.unionByName(nxt)
         frontier = nxt
-    listed = successful_fetches(pages).select("url").distinct().withColumn("listed", F.lit(True))
+    listed = status_ok(pages).select("url").distinct().withColumn("listed", F.lit(True))
     return reached.join(listed, "url", "left").select("url", "depth", F.coalesce("listed", F.lit(False)).alias("listed"))
 
 

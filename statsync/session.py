@@ -34,20 +34,19 @@ def _is_local(spark: SparkSession) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. On a cluster that setting must name a
-    folder every executor can reach; only a local session without it gets a fresh
-    temporary folder, which is then recorded in the session.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a
+    cluster that setting must name a folder every executor can reach; only a local
+    session without it gets a fresh temporary folder as its checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running stateful jobs")
-        root = tempfile.mkdtemp(prefix="statsync-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="statsync-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -25,8 +25,8 @@ def _data_root() -> str:
 def spark():
     s = build_session("local[4]", shuffle_partitions=8, app_name="statsync-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="statsync-test-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="statsync-test-"))
     yield s
     s.stop()
 
