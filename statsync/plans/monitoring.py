@@ -76,8 +76,7 @@ def approx_frequent_series(spark: SparkSession, data_dir: str, min_share: float
     """
     keyed = _series(spark, data_dir).select(clean_text("series_id").alias("series_id")).where(F.col("series_id").isNotNull())
     counts = keyed.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_rows_approx"))
-    total = counts.agg(F.sum("n_rows_approx").alias("n_total"))
-    # One-row side: broadcasting it is bounded by construction.
-    j = counts.crossJoin(F.broadcast(total))
-    share = F.col("n_rows_approx") / F.col("n_total")
-    return j.where(share >= min_share).select("series_id", "n_rows_approx", share.alias("share"))
+    # The total is one number; it reaches the plan as a literal.
+    total = keyed.agg(F.count(F.lit(1))).first()[0] or 0
+    share = F.col("n_rows_approx") / F.lit(max(total, 1))
+    return counts.where(share >= min_share).select("series_id", "n_rows_approx", share.alias("share"))

@@ -114,13 +114,14 @@ def coerce_lines(raw: DataFrame) -> DataFrame:
 
 def load_report(raw: DataFrame) -> DataFrame:
     """Counts of lines read, dropped and kept by the clean profile (one row)."""
-    typed = typed_lines(raw)
-    counts = typed.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("reason").isNotNull()).alias("lines_dropped"),
+    typed = typed_lines(raw).select(F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("dropped")).alias("part"))
+    kept = clean_series(raw).select(F.lit("kept").alias("part"))
+    both = typed.unionByName(kept)
+    return both.agg(
+        F.count_if(F.col("part") != "kept").alias("lines_read"),
+        F.count_if(F.col("part") == "dropped").alias("lines_dropped"),
+        F.count_if(F.col("part") == "kept").alias("rows_kept"),
     )
-    kept = clean_series(raw).agg(F.count(F.lit(1)).alias("rows_kept"))
-    return counts.crossJoin(kept)
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
