@@ -112,6 +112,20 @@ def coerce_lines(raw: DataFrame) -> DataFrame:
     return c.select(*LINE_ID, "series_id", "year", "period", F.col("value_exact").cast("double").alias("value"))
 
 
+def lines_possibly_matching(raw: DataFrame, **equal_after_trim: str) -> DataFrame:
+    """Raw lines that can still equal the given values once trimmed.
+
+    A trimmed field equal to ``v`` means the raw text contains ``v``; this cheap,
+    exact pre-filter reaches the Parquet scan and spares the trimming and parsing of
+    lines that can never match.
+    """
+    cond = None
+    for col, value in equal_after_trim.items():
+        c = F.col(col).contains(value)
+        cond = c if cond is None else cond & c
+    return raw if cond is None else raw.where(cond)
+
+
 def load_report(raw: DataFrame) -> DataFrame:
     """Counts of lines read, dropped and kept by the clean profile (one row)."""
     typed = typed_lines(raw).select(F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("dropped")).alias("part"))
