@@ -174,3 +174,93 @@ def test_crawl_matches_python_bfs(spark, mid):
     listed = {r.url for r in pages if r.status == 200}
     got = {r.url: (r.depth, r.listed) for r in L.crawl_directory_tree(spark, mid).collect()}
     assert got == {u: (dd, u in listed) for u, dd in depth.items()}
+
+
+def _latest_listings(pages):
+    latest = {}
+    for r in pages:
+        if r.status == 200:
+            if r.url not in latest or (r.fetched_at, r.page_id) > (latest[r.url].fetched_at, latest[r.url].page_id):
+                latest[r.url] = r
+    return latest
+
+
+def _prefix(url, root="/pub/ts/"):
+    path = url.split("://", 1)[1]
+    path = path[path.index("/"):]
+    return path[len(root):]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_classify_and_stale_match_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    pages = spark.read.parquet(os.path.join(d, "index_pages.parquet")).collect()
+    remote = {r.url: r for r in spark.read.parquet(os.path.join(d, "remote_files.parquet")).collect()}
+    stored_rows = spark.read.parquet(os.path.join(d, "stored_objects.parquet")).collect()
+    stored = {r.key: bytes(r.content) for r in stored_rows}
+    latest = _latest_listings(pages)
+    links = []
+    for url, r in latest.items():
+        for pos, href in enumerate(python_hrefs(r.html or "")):
+            if not href.endswith("/"):
+                links.append((url, pos, href, _prefix(url) + href.split("/")[-1], urljoin(url, href)))
+    winner = {}
+    for x in sorted(links, key=lambda x: (x[1], x[0])):
+        winner[x[3]] = x
+    expected = {}
+    for key, x in winner.items():
+        r = remote.get(x[4])
+        if r is None or r.status != 200:
+            expected[key] = "unfetched"
+        elif key not in stored:
+            expected[key] = "new"
+        else:
+            same = r.content is not None and bytes(r.content) == stored[key]
+            expected[key] = "unchanged" if same else "updated"
+    prefixes = {_prefix(u) for u in latest if any(x[0] == u for x in links)}
+    stale = {}
+    for key in stored:
+        parent = key[: key.rfind("/") + 1]
+        if parent in prefixes and key not in winner:
+            expected[key] = "deleted"
+    for u in latest:
+        own = {x[3] for x in links if x[0] == u}
+        if own:
+            p = _prefix(u)
+            for r in stored_rows:
+                if r.key.startswith(p) and "/" not in r.key[len(p):] and r.key not in own:
+                    stale[r.key] = (u, r.size)
+    got = {r.key: r.action for r in M.classify_changes(spark, d).collect()}
+    assert got == expected
+    got_stale = {r.key: (r.directory, r.size) for r in M.stale_store_keys(spark, d).collect()}
+    assert got_stale == stale
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listing_history_and_collisions_match_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    pages = spark.read.parquet(os.path.join(d, "index_pages.parquet")).collect()
+    by_url = defaultdict(list)
+    for r in pages:
+        if r.status == 200:
+            by_url[r.url].append(r)
+    expected = set()
+    for url, fetches in by_url.items():
+        fetches.sort(key=lambda r: (r.fetched_at, r.page_id))
+        sets = [{_prefix(url) + h.split("/")[-1] for h in python_hrefs(f.html or "") if not h.endswith("/")}
+                for f in fetches]
+        for i in range(1, len(fetches)):
+            expected |= {(url, fetches[i].page_id, k, "added") for k in sets[i] - sets[i - 1]}
+            expected |= {(url, fetches[i].page_id, k, "removed") for k in sets[i - 1] - sets[i]}
+    got = {(r.url, r.page_id, r.key, r.change) for r in L.listing_history_diff(spark, d).collect()}
+    assert got == expected
+
+    latest = _latest_listings(pages)
+    groups = defaultdict(list)
+    for url, r in latest.items():
+        for pos, href in enumerate(python_hrefs(r.html or "")):
+            if not href.endswith("/"):
+                groups[(url, _prefix(url) + href.split("/")[-1])].append((pos, href))
+    want = {k: (len(v), len({h for _, h in v}), max(v)[1]) for k, v in groups.items() if len({h for _, h in v}) >= 2}
+    got_c = {(r.directory, r.key): (r.n_links, r.n_hrefs, r.winning_href) for r in L.basename_collisions(spark, d).collect()}
+    assert got_c == want
