@@ -11,10 +11,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "statsync") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "statsync",
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, UI off.
+
+    In local mode every task runs inside the driver, so ``driver_memory`` sizes the
+    heap all of them share; it only applies when this call starts the JVM.
+    """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
