@@ -162,6 +162,11 @@ def series_load_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_lines(_series(spark, data_dir))
 
 
+def series_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: lines read, lines the clean rules drop, and rows the cleaned table keeps."""
+    return load_report(_series(spark, data_dir))
+
+
 def write_clean_series(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
     """Write the cleaned table, the quarantine and the line counts under ``out_dir``
     (a folder that does not exist yet).

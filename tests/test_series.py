@@ -137,3 +137,12 @@ def test_write_clean_series_records_counts(spark, raw, tmp_dir):
     assert counts["lines_read"] == raw.count()
     assert counts["lines_dropped"] == spark.read.parquet(f"{tmp_dir}/quarantine").count()
     assert counts["rows_kept"] == spark.read.parquet(f"{tmp_dir}/series").count()
+
+
+def test_load_counts_add_up(spark, raw):
+    counts = S.load_report(raw).first()
+    lines = raw.count()
+    assert counts.lines_read == lines
+    dropped = sum(1 for r in S.typed_lines(raw).collect() if r.reason is not None)
+    assert counts.lines_dropped == dropped
+    assert counts.rows_kept == S.clean_series(raw).count()
