@@ -103,25 +103,31 @@ def listing_history_diff(spark: SparkSession, data_dir: str, root: str = LISTING
     return both.select("url", "page_id", "key", change.alias("change")).where(F.col("change").isNotNull())
 
 
-def directory_tree(pages: DataFrame, start_url: str, max_depth: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def directory_tree(pages: DataFrame, start_url: str, max_depth: int = 64) -> DataFrame:
     """Breadth-first walk over sub-directory links from ``start_url``.
 
-    Each level is one join of the frontier with the link edges; the loop runs once per
-    depth level, never per row. Lineage is cut with ``checkpoint()`` every few levels.
+    Each level is one join of the frontier with the link edges, minus the URLs already
+    reached, so every URL is visited once (no enumeration of paths). The loop runs
+    once per depth level, never per row, and every level is written as a table in the
+    shared work folder and read back, so no level recomputes the ones before it.
     """
+    from statsync.session import new_work_dir
+
+    spark = pages.sparkSession
+    work = new_work_dir(spark, "crawl")
     cur = current_listings(pages)
     edges = links_of(cur).where(F.col("href").endswith("/"))
     edges = edges.select(F.col("url").alias("src"), resolve_url("url", "href").alias("dst"))
     edges = edges.where(F.col("dst").startswith(start_url) & (F.length("dst") > F.length("src"))).distinct()
-    edges = edges.checkpoint()
-    spark = pages.sparkSession
+    edges.write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
     reached = spark.createDataFrame([(start_url, 0)], "url string, depth bigint")
     frontier = reached
     for depth in range(1, max_depth + 1):
         nxt = frontier.join(edges, frontier["url"] == edges["src"]).select(F.col("dst").alias("url")).distinct()
         nxt = nxt.join(reached, "url", "left_anti").select("url", F.lit(depth).cast("bigint").alias("depth"))
-        if depth % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
+        nxt.write.parquet(f"{work}/level={depth}")
+        nxt = spark.read.parquet(f"{work}/level={depth}")
         if nxt.isEmpty():
             break
         reached = reached.unionByName(nxt)
@@ -133,7 +139,4 @@ def directory_tree(pages: DataFrame, start_url: str, max_depth: int = 64, checkp
 def crawl_directory_tree(spark: SparkSession, data_dir: str,
                          start_url: str = "https://files.example.org/pub/ts/") -> DataFrame:
     """Directories reachable from the top listing with their link depth."""
-    from statsync.session import work_root
-
-    work_root(spark)
     return directory_tree(_pages(spark, data_dir), start_url)
