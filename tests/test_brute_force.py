@@ -264,3 +264,25 @@ def test_listing_history_and_collisions_match_python(spark, data_root, folder):
     want = {k: (len(v), len({h for _, h in v}), max(v)[1]) for k, v in groups.items() if len({h for _, h in v}) >= 2}
     got_c = {(r.directory, r.key): (r.n_links, r.n_hrefs, r.winning_href) for r in L.basename_collisions(spark, d).collect()}
     assert got_c == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unfetchable_and_summary_match_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    pages = spark.read.parquet(os.path.join(d, "index_pages.parquet")).collect()
+    remote = {r.url: r for r in spark.read.parquet(os.path.join(d, "remote_files.parquet")).collect()}
+    latest, links = _python_file_links(pages)
+    ok = {u for u, r in remote.items() if r.status == 200}
+    expected = {(x[0], x[3], x[4]): (remote[x[4]].status if x[4] in remote else None) for x in links if x[4] not in ok}
+    got = {(r.directory, r.key, r.url): r.status for r in M.unfetchable_links(spark, d).collect()}
+    assert got == expected
+
+    actions = defaultdict(Counter)
+    for r in M.directory_mirror(spark, d).collect():
+        actions[r.directory][r.action] += 1
+    dirs = {x[0] for x in links}
+    want = {u: (actions[u]["new"], actions[u]["updated"], actions[u]["unchanged"], actions[u]["deleted"],
+                actions[u]["failed"] > 0) for u in dirs}
+    got_s = {r.directory: (r.n_new, r.n_updated, r.n_unchanged, r.n_deleted, r.failed)
+             for r in M.directory_change_summary(spark, d).collect()}
+    assert got_s == want
