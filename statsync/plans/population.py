@@ -118,6 +118,21 @@ def range_stats(records: DataFrame, by, value: str, lo: int, hi: int) -> DataFra
     )
 
 
+def write_population_records(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
+    """Write the typed records of accepted payloads and quarantine every rejected one
+    with its landing_id and reason ('status', 'not_json', 'no_data' or 'junk_value'),
+    under ``out_dir`` (a folder that does not exist yet). Returns the records read back.
+    """
+    parsed = parsed_documents(docs)
+    clean_records(parsed).select("landing_id", "position", "nation_id", "nation", "year", "population") \
+        .write.parquet(f"{out_dir}/records")
+    verdicts = landing_verdicts(docs).join(parsed.select("landing_id", "clean_ok"), "landing_id")
+    reason = F.coalesce(F.col("reason"), F.when(~F.col("clean_ok"), F.lit("junk_value")))
+    verdicts.select("landing_id", "key", reason.alias("reason")).where(F.col("reason").isNotNull()) \
+        .write.parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/records")
+
+
 # -- jobs -------------------------------------------------------------------------
 
 def population_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,3 +119,11 @@ def test_latest_table_prefers_greatest_position(spark):
     docs = spark.createDataFrame([(9, "k", T0, "u", 200, body)], DOCS)
     t = {(r.nation_id, r.year): r.population for r in P.latest_table(P.parsed_documents(docs)).collect()}
     assert t == {("X1", 2013): 2, (None, 2014): 5}
+
+
+def test_write_records_and_quarantine(spark, docs, tmp_dir):
+    out = f"{tmp_dir}/population"
+    recs = P.write_population_records(spark, docs, out)
+    assert {r.landing_id for r in recs.collect()} == {1}
+    q = {r.landing_id: r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert q == {0: "junk_value", 2: "junk_value", 3: "status", 4: "not_json", 5: "no_data", 6: "not_json"}
