@@ -14,16 +14,13 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     """Join a fact table to a dimension, broadcasting the dimension only when its row
     count is proven small.
 
-    The dimension is materialised once with a reliable ``checkpoint()`` in the shared
-    checkpoint folder, so counting it and joining it do not compute it twice and the
-    join survives the loss of an executor. At or under ``max_broadcast_rows`` rows it
-    is broadcast and the fact side is not shuffled at all; above the bound the join is
-    left to the planner (sort-merge with adaptive skew handling).
+    The dimension's rows are counted first (dimensions are small derived tables, so
+    the extra pass is cheaper than materialising them: a reliable checkpoint was
+    measured slower, as it evaluates the dimension twice). At or under
+    ``max_broadcast_rows`` rows it is broadcast and the fact side is not shuffled at
+    all; above the bound the join is left to the planner (sort-merge with adaptive
+    skew handling).
     """
-    from statsync.session import work_root
-
-    work_root(dim.sparkSession)
-    dim = dim.checkpoint(eager=True)
     n = dim.count()
     if n <= max_broadcast_rows:
         dim = F.broadcast(dim)
