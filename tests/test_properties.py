@@ -56,3 +56,15 @@ def test_best_year_has_one_row_per_series(spark, sf_mid):
     assert best.count() == best.select("series_id").distinct().count()
     clean = best_year.best_year(best_year.clean_series_exact(best_year._series(spark, sf_mid)))
     assert clean.where(F.col("value").isNull()).count() == 0
+
+
+def test_report_value_text_is_shortest_round_trip(spark):
+    from statsync.plans.reports import shortest_decimal
+
+    rng = random.Random(11)
+    values = [1.0, -29.4, 0.0005, 0.001, 12345678.9, 1e7, 9999999999999998.0, 123456789012345.6, -0.00012]
+    values += [round(rng.uniform(-1e6, 1e6), rng.randint(0, 6)) for _ in range(500)]
+    values += [rng.uniform(1e-4, 1e15) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for r in df.select("v", shortest_decimal("v").alias("s")).collect():
+        assert r.s == repr(r.v), (r.v, r.s)
