@@ -100,14 +100,21 @@ class WordReader:
         return Words(first_row, len(rows) - 1, data, begin, end, np.searchsorted(begin, rows), hashes)
 
 
+def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` words, whether or not they lie inside one row."""
+    total = np.zeros(max(len(hashes) - n + 1, 0), np.uint64)
+    for k in range(n if len(total) else 0):
+        total = total * np.uint64(0x9FB21C651E98DF25) + hashes[k:k + len(total)]
+    return mix(total)
+
+
+def whole_runs(words: Words, n: int) -> np.ndarray:
+    """Index of the first word of every run of ``n`` words that lies inside one row."""
+    row = np.repeat(np.arange(words.n_rows), np.diff(words.offsets))
+    return np.flatnonzero(row[:max(len(row) - n + 1, 0)] == row[n - 1:])
+
+
 def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words inside one row, and the index of each run's first word."""
-    count = len(words.hashes) - n + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.zeros(count, np.uint64)
-    for k in range(n):
-        total = total * np.uint64(0x9FB21C651E98DF25) + words.hashes[k:k + count]
-    row = np.repeat(np.arange(words.n_rows), np.diff(words.offsets))
-    first = np.flatnonzero(row[:count] == row[n - 1:])
-    return mix(total[first]), first
+    first = whole_runs(words, n)
+    return rolling(words.hashes, n)[first], first
