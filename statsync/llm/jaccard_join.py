@@ -4,9 +4,11 @@ Two documents link when the Jaccard similarity of their sets reaches a threshold
 grows with the text, not with the number of document pairs:
 
 1. A set is reduced to a number, so that documents with equal sets are one node from here on.
-2. Linked sets differ in few n-grams. Each set is cut by hash value into more slices than
-   that, so two linked sets have a whole slice in common. Sets that share a slice, within a
-   band of sizes, form a family.
+2. Sets that may link are brought into one family by signatures. From a threshold of 90 percent
+   on, linked sets differ in few n-grams: each set is cut by hash value into more slices than
+   that, so two linked sets have a whole slice in common. Below it, slices would be so small
+   that any shared line ties documents together. There the signatures are groups of minimum
+   hashes, which miss a link with a chance of less than one in a hundred million.
 3. Families are dealt into tiles by size band. In a tile, hashed bitmaps are compared first:
    the bits in which two of them differ bound the overlap from above. Pairs that pass are
    settled by intersecting the sorted arrays.
@@ -29,6 +31,9 @@ from statsync.sources.tables import read_table
 
 #: 64-bit words in the bitmap of a set.
 BITMAP_WORDS = 32
+#: Signatures of a set made of minimum hashes, and the hashes in each: sets with a similarity of
+#: 0.8 have none in common with a chance of (1 - 0.8 ** 6) ** 64 = 4e-9.
+MINIMA = (64, 6)
 #: Sizes of sets that share slices: each band reaches this many times its lowest size.
 BAND_RATIO = 1.5
 
@@ -93,6 +98,18 @@ def _slices(grams: np.ndarray, band: int, count: int, needed: int) -> np.ndarray
     return mix(sums ^ mix(used + (np.uint64(band) << np.uint64(40))))
 
 
+def _minima(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Signatures of a set from its smallest n-gram in many random orders."""
+    low = np.full(len(factors), np.iinfo(np.uint64).max)
+    for a in range(0, len(grams), 256):
+        low = np.minimum(low, (grams[a:a + 256, None] * factors).min(axis=0))
+    count, each = MINIMA
+    total = np.arange(count, dtype=np.uint64)
+    for k in range(each):
+        total = mix(total ^ low[k * count:(k + 1) * count])
+    return total
+
+
 def _long(values) -> pa.Array:
     return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
@@ -119,6 +136,7 @@ def _signatures(like: Similarity):
     """
     def run(batches):
         reader, bands = WordReader(lower=True), like.bands(1000)
+        factors = mix(np.arange(1, MINIMA[0] * MINIMA[1] + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
             signatures, nodes, seen = [], [], set()
             for words in reader.chunks(batch.column(0)):
@@ -129,6 +147,10 @@ def _signatures(like: Similarity):
                     if not size or (node := _node(grams)) in seen:
                         continue
                     seen.add(node)
+                    if like.percent < 90:
+                        signatures.append(_minima(grams, factors))
+                        nodes.append(np.full(len(signatures[-1]), node, np.int64))
+                        continue
                     smallest = -(-size * like.percent // 100)
                     for k, (low, high, count) in enumerate(bands):
                         if low > size:

@@ -25,20 +25,23 @@ from statsync.llm.words import WordReader, Words, mix, rolling, whole_runs
 from statsync.sources.tables import read_table
 
 WINDOW = 13
-#: Words in the runs that mark a window. A window has WINDOW - RUN + 1 = 8 of them.
-RUN = 6
+#: Words in the runs that mark a window. Longer runs recur less by chance, but then fewer
+#: neighbouring windows share a mark, and more text is gathered around the marks.
+RUN = 4
 #: Stretches of text in one automaton, save that those of one mark stay together.
 SHARD = 20_000
 
 
 def _marks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Mark, first window and last window of each stretch of neighbouring windows with one mark."""
-    low = rolling(words.hashes, RUN)
-    for step in (1, 2, 4):
-        low = np.minimum(low[:-step], low[step:]) if len(low) > step else low[:0]
     first = whole_runs(words, WINDOW)
     if not len(first):
         return np.zeros(0, np.uint64), first, first
+    low, covered = rolling(words.hashes, RUN), 1
+    while covered < WINDOW - RUN + 1:
+        step = min(covered, WINDOW - RUN + 1 - covered)
+        low = np.minimum(low[:-step], low[step:])
+        covered += step
     low = low[first]
     new = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (np.diff(first) != 1)])
     return low[new], first[new], first[np.r_[new[1:], len(first)] - 1]
