@@ -22,7 +22,9 @@ DIMENSIONS = 1024
 #: Letters are told apart by their code point modulo this prime; 0 stands for all that isn't a letter.
 LETTERS = 251
 #: Code points of text that are turned into trigrams at once; one longer text is worked on alone.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
+#: Trigrams that are bound at once, which takes 4 kB for each.
+BOUND = 1 << 12
 UNKNOWN = "und"
 
 
@@ -82,11 +84,11 @@ def _bundles(texts: list[str], codes: np.ndarray, vectors: np.ndarray) -> np.nda
     text, grams, counts = _trigrams(texts, codes)
     known, place = np.unique(grams, return_inverse=True)
     starts = np.searchsorted(text, np.arange(len(texts) + 1))
-    for at in range(0, len(known), 1 << 14):  # bounds the memory that the bound trigrams take
-        bound = _bind(known[at:at + (1 << 14)], vectors)
+    for at in range(0, len(known), BOUND):
+        bound = _bind(known[at:at + BOUND], vectors)
         for i in range(len(texts)):
             a, b = starts[i], starts[i + 1]
-            inside = slice(a + np.searchsorted(place[a:b], at), a + np.searchsorted(place[a:b], at + (1 << 14)))
+            inside = slice(a + np.searchsorted(place[a:b], at), a + np.searchsorted(place[a:b], at + BOUND))
             out[i] += counts[inside].astype(np.float32) @ bound[place[inside]]
     return out
 
@@ -124,8 +126,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
                     mine = (labels == name)[row]
                     total = np.bincount(np.unique(grams[mine], return_inverse=True)[1], counts[mine]) if mine.any() else np.zeros(0)
                     known = np.unique(grams[mine])
-                    for k in range(0, len(known), 1 << 14):
-                        sums[name] = sums.get(name, 0) + total[k:k + (1 << 14)] @ _bind(known[k:k + (1 << 14)], vectors)
+                    for k in range(0, len(known), BOUND):
+                        sums[name] = sums.get(name, 0) + total[k:k + BOUND].astype(np.float32) @ _bind(known[k:k + BOUND], vectors)
         for name, vector in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([str(name)]), pa.array([vector.tolist()])], ["lang", "vector"])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
 #: Bytes of text that are hashed at once; one longer text is a chunk of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
 @dataclass
