@@ -15,8 +15,11 @@ from statsync.functions.columns import col_of
 
 # HTML comments, removed before looking for anchors.
 COMMENT = r"(?s)<!--.*?(-->|$)"
-# An <a> start tag with an href attribute; group 1 is the raw attribute value.
-ANCHOR_HREF = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)"""
+# An <a> start tag with an href attribute; group 1 is the raw attribute value. Attributes
+# before it are matched one at a time, quoted values as units, so a '>' or 'href=' inside a
+# quoted value is text.
+_ATTRIBUTE = r"""[\s/]*+(?!href[\s=>/])[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?)?+"""
+ANCHOR_HREF = rf"""(?is)<a(?=[\s/])(?:{_ATTRIBUTE})*+[\s/]*+href\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]*)"""
 # Tokens of an attribute value: character references or runs of other text.
 _TOKENS = r"(&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&)"
 # Named character references decoded in attribute values.
@@ -24,8 +27,12 @@ NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'",
 
 
 def _code_point_text(cp: Column) -> Column:
-    """The character of a Unicode code point (as UTF-32 bytes decoded)."""
-    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
+    """The character of a Unicode code point (as UTF-32 bytes decoded).
+
+    Numbers that no character has (0, surrogates, past U+10FFFF) give U+FFFD.
+    """
+    valid = F.coalesce(cp.between(1, 0xD7FF) | cp.between(0xE000, 0x10FFFF), F.lit(False))
+    return F.decode(F.unhex(F.lpad(F.hex(F.when(valid, cp).otherwise(0xFFFD)), 8, "0")), "UTF-32")
 
 
 def _decode_token(t: Column) -> Column:

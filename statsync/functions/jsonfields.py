@@ -14,13 +14,22 @@ from statsync.functions.columns import col_of
 from statsync.functions.text import PLAIN_DECIMAL, utrim
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-# Scale used to read JSON numbers before truncating or converting them.
-NUMBER_DECIMAL = "decimal(38,9)"
+# Scale used to read JSON numbers before truncating or converting them. Digits past it are
+# cut off, never rounded into the digits before them.
+NUMBER_DECIMAL = "decimal(38,18)"
+_PAST_SCALE = r"(\.[0-9]{18})[0-9]+$"
 
 
 def parse(body) -> Column:
-    """VARIANT of a JSON text; NULL when the text is not one valid JSON value."""
-    return F.try_parse_json(col_of(body))
+    """VARIANT of a JSON text; NULL when the text is not exactly one valid JSON value.
+
+    The parser stops after the first value. Text after it shows when the body stands
+    in an array and in an object: only one whole value is valid in both.
+    """
+    body = col_of(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def data_array(doc) -> Column:
@@ -81,7 +90,7 @@ def numeric_value(v) -> Column:
     text = utrim(as_text(v))
     return (
         F.when(is_json_number(v), F.try_variant_get(v, "$", NUMBER_DECIMAL))
-        .when(is_json_string(v) & text.rlike(PLAIN_DECIMAL), text.try_cast(NUMBER_DECIMAL))
+        .when(is_json_string(v) & text.rlike(PLAIN_DECIMAL), F.regexp_replace(text, _PAST_SCALE, "$1").try_cast(NUMBER_DECIMAL))
     )
 
 

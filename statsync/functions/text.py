@@ -30,7 +30,7 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGRAL = r"^[+-]?[0-9]+(\.0+)?$"
 
 # Scale used for exact sums of parsed value texts.
-EXACT_DECIMAL = "decimal(38,12)"
+EXACT_DECIMAL = "decimal(38,18)"
 
 
 # The same set without the plain space, which ``F.trim`` already removes.

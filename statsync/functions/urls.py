@@ -17,13 +17,20 @@ from pyspark.sql.types import StringType
 from statsync.functions.columns import col_of
 
 
+def _joined(base: str | None, ref: str | None) -> str | None:
+    try:
+        return None if base is None or ref is None else urljoin(base, ref)
+    except ValueError:
+        return None
+
+
 @F.pandas_udf(StringType())
 def _resolve(base: pd.Series, ref: pd.Series) -> pd.Series:
-    return pd.Series([None if b is None or r is None else urljoin(b, r) for b, r in zip(base, ref)], dtype=object)
+    return pd.Series([_joined(b, r) for b, r in zip(base, ref)], dtype=object)
 
 
 def resolve_url(base, ref) -> Column:
-    """``ref`` resolved against ``base`` (fragment kept)."""
+    """``ref`` resolved against ``base`` (fragment kept); NULL for a malformed reference."""
     return _resolve(col_of(base), col_of(ref))
 
 

@@ -46,7 +46,7 @@ def best_year_coerce(raw: DataFrame) -> DataFrame:
     year sums to 0, lines without id or year are discarded."""
     lines = coerce_lines_exact(spread(raw)).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
     totals = lines.groupBy("series_id", "year").agg(
-        F.coalesce(F.sum("value_exact"), F.lit(0).cast("decimal(38,12)")).alias("total_exact")
+        F.coalesce(F.sum("value_exact"), F.lit(0).cast("decimal(38,18)")).alias("total_exact")
     )
     best = arg_max(totals, ["series_id"], "total_exact", "year", carry=["year", "total_exact"])
     return best.select("series_id", "year", F.col("total_exact").cast("double").alias("value"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,12 +105,12 @@ def listing_history_diff(spark: SparkSession, data_dir: str, root: str = LISTING
     return both.select("url", "page_id", "key", change.alias("change")).where(F.col("change").isNotNull())
 
 
-def directory_tree(pages: DataFrame, start_url: str, max_depth: int = 64) -> DataFrame:
+def directory_tree(pages: DataFrame, start_url: str) -> DataFrame:
     """Breadth-first walk over sub-directory links from ``start_url``.
 
     Each level is one join of the frontier with the link edges, minus the URLs already
     reached, so every URL is visited once (no enumeration of paths). The loop runs
-    once per depth level, never per row, and every level is written as a table in the
+    once per depth level until nothing new is reached, never per row, and every level is written as a table in the
     shared work folder and read back, so no level recomputes the ones before it.
     """
     from statsync.session import new_work_dir
@@ -123,7 +125,7 @@ def directory_tree(pages: DataFrame, start_url: str, max_depth: int = 64) -> Dat
     edges = spark.read.parquet(f"{work}/edges")
     reached = spark.createDataFrame([(start_url, 0)], "url string, depth bigint")
     frontier = reached
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         nxt = frontier.join(edges, frontier["url"] == edges["src"]).select(F.col("dst").alias("url")).distinct()
         nxt = nxt.join(reached, "url", "left_anti").select("url", F.lit(depth).cast("bigint").alias("depth"))
         nxt.write.parquet(f"{work}/level={depth}")

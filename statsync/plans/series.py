@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsync.functions.text import blank_to_null, parse_decimal, parse_integral, utrim
+from statsync.functions.text import blank_to_null, parse_decimal, parse_double, parse_integral, utrim
 from statsync.operators.partitioning import spread
 from statsync.sources.tables import read_table
 
@@ -52,14 +52,15 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         blank_to_null("period").alias("period"),
         parse_integral("year", trimmed=True).alias("year"),
         parse_decimal("value", trimmed=True).alias("value_exact"),
+        parse_double("value", trimmed=True).alias("value"),
     )
     reason = (
         F.when(F.col("series_id").isNull(), F.lit("series_id"))
         .when(F.col("year").isNull(), F.lit("year"))
         .when(F.col("period").isNull(), F.lit("period"))
-        .when(F.col("value_exact").isNull(), F.lit("value"))
+        .when(F.col("value").isNull(), F.lit("value"))
     )
-    return t.withColumn("value", F.col("value_exact").cast("double")).withColumn("reason", reason)
+    return t.withColumn("reason", reason)
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
@@ -103,13 +104,14 @@ def coerce_lines_exact(raw: DataFrame) -> DataFrame:
         *LINE_ID, "series_id", "period",
         parse_integral("_year", trimmed=True).alias("year"),
         parse_decimal("_value", trimmed=True).alias("value_exact"),
+        parse_double("_value", trimmed=True).alias("value"),
     )
 
 
 def coerce_lines(raw: DataFrame) -> DataFrame:
     """The lenient profile: raw ids and periods, numeric year and value, nothing dropped."""
     c = coerce_lines_exact(raw)
-    return c.select(*LINE_ID, "series_id", "year", "period", F.col("value_exact").cast("double").alias("value"))
+    return c.select(*LINE_ID, "series_id", "year", "period", "value")
 
 
 def lines_possibly_matching(raw: DataFrame, **equal_after_trim: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsync.operators.joins import join_dimension
 from statsync.plans.best_year import yearly_totals
 from statsync.plans.series import _series, clean_series, clean_series_exact
 
@@ -68,7 +67,7 @@ def value_outliers(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.avg("value").alias("m"),
         F.stddev_samp("value").alias("s"),
     ).where((F.col("n") >= 3) & (F.col("s") > 0))
-    j = join_dimension(clean, stats, ["series_id", "period"], "inner")
+    j = clean.join(stats, ["series_id", "period"], "inner")
     z = (F.col("value") - F.col("m")) / F.col("s")
     return j.select("series_id", "year", "period", "value", z.alias("z")).where(F.abs(F.col("z")) > threshold)
 
