@@ -89,7 +89,7 @@ def _bundles(texts: list[str], codes: np.ndarray, vectors: np.ndarray) -> np.nda
         for i in range(len(texts)):
             a, b = starts[i], starts[i + 1]
             inside = slice(a + np.searchsorted(place[a:b], at), a + np.searchsorted(place[a:b], at + BOUND))
-            out[i] += counts[inside].astype(np.float32) @ bound[place[inside]]
+            out[i] += counts[inside].astype(np.float32) @ bound[place[inside] - at]
     return out
 
 

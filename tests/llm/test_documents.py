@@ -102,6 +102,13 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify(df, language_id.learn_profiles(df.where("false"))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_vectors_do_not_depend_on_block_size(monkeypatch):
+    texts, codes, vectors = [prose(i, 30) for i in range(5)] + ["", "!"], language_id.letter_codes(), language_id.letter_vectors()
+    whole = language_id._bundles(texts, codes, vectors)
+    monkeypatch.setattr(language_id, "BOUND", 7)
+    assert (language_id._bundles(texts, codes, vectors) == whole).all() and whole[:5].any(axis=1).all()
+
+
 def test_copied_and_edited_test_items_are_found(spark, docs):
     items = [(i, prose(100 + i, 40)) for i in range(6)] + [(None, "short"), (7, None), (8, "")]
     texts = [(i, f"{prose(200 + i, 50)} {edited(items[i % 6][1], i, i % 5)} {prose(300 + i, 50)}") for i in range(12)]
