@@ -15,7 +15,7 @@ from statsync.llm.decontamination import find_leaks
 from statsync.llm.jaccard_join import jaccard_join
 from statsync.llm.language_id import UNKNOWN, identify, is_held_out, learn_profiles
 from statsync.llm.personal_data import mask_personal_data
-from statsync.llm.pieces import decode_ids, encode_texts, read_vocabulary
+from statsync.llm.pieces import encode_texts, read_vocabulary
 from statsync.session import new_work_dir
 from statsync.sources.tables import read_table
 
@@ -45,8 +45,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with the piece ids of their text, and whether these decode to exactly it."""
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary, into="decoded")
-    return decoded.withColumn("restored", F.col("decoded") == F.col("text")).drop("decoded")
+    return encode_texts(docs, vocabulary)
 
 
 STAGES = [

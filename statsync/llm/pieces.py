@@ -210,15 +210,29 @@ class Joiner:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "ids") -> DataFrame:
     """Add the ids of the best segmentation of each text, an empty array for null and empty texts.
 
-    A column named like ``into`` is replaced.
+    ``restored`` is added too: whether the ids decode to exactly the text. It is found where the
+    text is encoded, so the ids needn't travel to another Python worker. Columns named
+    ``restored`` or like ``into`` are replaced.
     """
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(vocabulary)
+        segmenter, joiner = Segmenter(vocabulary), Joiner(vocabulary)
         for texts in batches:
-            yield _lists(segmenter.encode(value.as_py() or "") for value in texts)
+            restored: list[bool] = []
+
+            def encoded() -> Iterator[list[int]]:
+                for value in texts:
+                    text = value.as_py() or ""
+                    ids = segmenter.encode(text)
+                    restored.append(joiner.decode(ids) == text)
+                    yield ids
+
+            ids = _lists(encoded())
+            yield pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
 
-    return docs.withColumn(into, encode(F.col(text).cast("string")))
+    names = [c for c in docs.columns if c not in (into, "restored")]
+    found = docs.select(F.struct(*docs.columns).alias("row"), encode(F.col(text).cast("string")).alias("found"))
+    return found.select(*[F.col("row")[c].alias(c) for c in names], F.col("found.ids").alias(into), "found.restored")
 
 
 def segment_texts(docs: DataFrame, vocabulary: Vocabulary, count: int, text: str = "text", into: str = "segmentations") -> DataFrame:
@@ -265,5 +279,4 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """
     vocabulary = read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = decode_ids(encoded, vocabulary, into="decoded")
-    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
