@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from statsync.llm.words import text_chunks
 from statsync.sources.tables import read_table
 
 DIMENSIONS = 1024
@@ -93,20 +94,6 @@ def _bundles(texts: list[str], codes: np.ndarray, vectors: np.ndarray) -> np.nda
     return out
 
 
-def _chunks(column: pa.Array):
-    """Lists of texts of about CHUNK code points; null texts as empty ones."""
-    part, size = [], 0
-    for value in column:
-        text = value.as_py() or ""
-        if part and size + len(text) > CHUNK:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Profiles:
     """Bundle all labelled texts into one prototype for each language; rows without a label are left out.
 
@@ -119,7 +106,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             names, at = batch.column(1).to_pylist(), 0
-            for texts in _chunks(batch.column(0)):
+            for texts in text_chunks(batch.column(0), CHUNK):
                 labels, at = np.array(names[at:at + len(texts)]), at + len(texts)
                 row, grams, counts = _trigrams(texts, codes)
                 for name in np.unique(labels):
@@ -154,7 +141,7 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
     def run(batches):
         for batch in batches:
             languages, scores = [], []
-            for texts in _chunks(batch.column(place)):
+            for texts in text_chunks(batch.column(place), CHUNK):
                 found = _bundles(texts, codes, vectors)
                 length = np.linalg.norm(found, axis=1)
                 if not len(profiles.names):

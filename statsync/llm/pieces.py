@@ -22,11 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statsync.llm.words import text_chunks
 from statsync.sources.tables import read_table
 
 SPACE = "▁"
 #: Pieces that remember their segmentation in a task.
 CACHE = 1 << 17
+#: Code points of text whose ids are held at once; one longer text is encoded alone.
+CHUNK = 1 << 20
 
 
 @dataclass
@@ -217,18 +220,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
     @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter, joiner = Segmenter(vocabulary), Joiner(vocabulary)
-        for texts in batches:
-            restored: list[bool] = []
-
-            def encoded() -> Iterator[list[int]]:
-                for value in texts:
-                    text = value.as_py() or ""
-                    ids = segmenter.encode(text)
-                    restored.append(joiner.decode(ids) == text)
-                    yield ids
-
-            ids = _lists(encoded())
-            yield pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
+        for column in batches:
+            for texts in text_chunks(column, CHUNK):
+                ids = [segmenter.encode(text) for text in texts]
+                restored = [joiner.decode(found) == text for found, text in zip(ids, texts)]
+                yield pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     names = [c for c in docs.columns if c not in (into, "restored")]
     found = docs.select(F.struct(*docs.columns).alias("row"), encode(F.col(text).cast("string")).alias("found"))

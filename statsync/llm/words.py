@@ -118,3 +118,17 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words inside one row, and the index of each run's first word."""
     first = whole_runs(words, n)
     return rolling(words.hashes, n)[first], first
+
+
+def text_chunks(column: pa.Array, size: int) -> Iterator[list[str]]:
+    """Lists of texts of about ``size`` code points together; null texts as empty ones."""
+    part, held = [], 0
+    for value in column:
+        text = value.as_py() or ""
+        if part and held + len(text) > size:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += len(text)
+    if part:
+        yield part
