@@ -4,6 +4,7 @@ classification and laws. Listing pages and objects below are made up for the tes
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statsync.plans import links as L
 from statsync.plans import mirror as M
-from statsync.plans.ingest import run_mirror
+from statsync.plans.ingest import read_stage, run_mirror, stage
 from statsync.sources.objects import read_store
 
 BASE = "https://files.example.org/pub/ts/pr/"
@@ -123,15 +124,28 @@ def test_mirror_job_writes_a_new_state(spark, tmp_dir):
     fetched = remote.select("url", "status", "content")
     first = {r.key: r.action for r in run_mirror(spark, pages, stored, f"{tmp_dir}/run1", fetched=fetched).collect()}
     assert first["pr/pr.class"] == "new"
-    state_df = spark.read.parquet(f"{tmp_dir}/run1/store")
+    state_df = read_stage(spark, f"{tmp_dir}/run1/store")
     state = {r.key: bytes(r.content) for r in state_df.collect()}
     assert state["pr/pr.class"] == b"c1" and state["pr/pr.series"] == b"s2" and state["pr/pr.empty"] == b""
     assert "pr/pr.old" not in state and "pr/.lock" not in state
     assert state["population.json"] == b"{}" and state["other/x"] == b"x"
     second = {r.action for r in run_mirror(spark, pages, state_df, f"{tmp_dir}/run2", fetched=fetched).collect()}
     assert second == {"unchanged"}
-    audit = spark.read.parquet(f"{tmp_dir}/run*/audit")
+    audit = read_stage(spark, f"{tmp_dir}/run1/audit").union(read_stage(spark, f"{tmp_dir}/run2/audit"))
     assert audit.count() == len(first) + 4
+    times = {r.key: r.last_modified for r in state_df.collect()}
+    assert times["pr/pr.class"] == times["pr/pr.series"] != times["pr/pr.txt"]
+
+
+def test_stopped_stage_is_written_anew_and_a_finished_one_kept(spark, tmp_dir):
+    # A stop leaves rows without a record, as made here by hand.
+    spark.range(3).write.parquet(f"{tmp_dir}/rows/stopped")
+    with pytest.raises(FileNotFoundError):
+        read_stage(spark, f"{tmp_dir}/rows")
+    assert stage(spark, spark.range(5), f"{tmp_dir}/rows").count() == 5
+    for marker in glob.glob(f"{tmp_dir}/rows/*/_SUCCESS"):
+        os.remove(marker)
+    assert stage(spark, spark.range(9), f"{tmp_dir}/rows").count() == 5
 
 
 def test_landing_creates_objects_without_touching_existing(spark, tmp_dir):
