@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from statsync.plans.best_year import yearly_totals
-from statsync.plans.series import _series, clean_series, clean_series_exact
+from statsync.plans.series import _series, clean_series, clean_series_exact, series_load_clean
 
 
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,22 @@ def value_outliers(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
 def series_value_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Observations far from their series' usual level for the same period code."""
     return value_outliers(clean_series(_series(spark, data_dir)), threshold)
+
+
+def year_over_year(clean: DataFrame) -> DataFrame:
+    """Change of each observation against the same period one year earlier.
+
+    A missing year is not bridged by an older one. ``pct_change`` has the sign of ``change`` and is
+    null where the earlier value is 0.
+    """
+    earlier = Window.partitionBy("series_id", "period").orderBy("year")
+    previous = F.when(F.lag("year").over(earlier) == F.col("year") - 1, F.lag("value").over(earlier))
+    change = F.col("value") - F.col("previous_value")
+    return clean.withColumn("previous_value", previous).select(
+        "series_id", "year", "period", "value", "previous_value", change.alias("change"),
+        (100 * change / F.nullif(F.abs("previous_value"), F.lit(0.0))).alias("pct_change"))
+
+
+def series_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned observation with its change against the same period of the year before."""
+    return year_over_year(series_load_clean(spark, data_dir))

@@ -13,6 +13,7 @@ TABLES = {
     "remote_files": ["url", "status", "content_type", "fetched_at", "content"],
     "stored_objects": ["key", "size", "last_modified", "etag", "content"],
     "landings": ["event_id", "event_time", "received_at", "event_name", "bucket", "key", "size", "etag"],
+    "http_exchanges": ["exchange_id", "url", "user_agent", "requested_at", "status", "headers", "content"],
 }
 
 
