@@ -1,7 +1,7 @@
 """Keep one row per key, chosen by an explicit order.
 
-Both operators are hash aggregates with ``max_by``/``min_by`` over a struct of the
-ordering columns, not windows. Each map task sends at most one partial row per key
+Both operators are aggregates with ``max_by``/``min_by`` over a struct of the ordering
+columns, not windows. Spark sorts by key to compute them, before and after the shuffle. Each map task sends at most one partial row per key
 to the shuffle, so a hot key (a series holding a large share of all lines) is reduced
 before it crosses the network and never lands whole in one task. ``dropDuplicates``
 is not used because it keeps an arbitrary row.
