@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 
 from statsync.operators.cleaning import drop_columns, normalise_columns, trim_strings
@@ -12,6 +13,7 @@ from statsync.plans import population as P
 from statsync.plans.best_year import best_year
 from statsync.plans.series import clean_series_exact
 from statsync.plans.series_files import series_lines_from_files
+from statsync.sources.fetch import _fetcher
 from statsync.sources.json_docs import read_json_documents
 
 HEADER = "series_id        \tyear\tperiod\t       value\tfootnote_codes\n"
@@ -57,3 +59,14 @@ def test_column_names_and_strict_drop(spark):
         drop_columns(n, ["footnote_codes"])
     with pytest.raises(ValueError):
         normalise_columns(spark.createDataFrame([(1, 2)], ["A", "a "]))
+
+
+def test_fetched_bodies_are_passed_on_before_they_pile_up(tmp_dir):
+    sizes = [5, 0, 7, 20, 1]
+    for i, size in enumerate(sizes):
+        with open(f"{tmp_dir}/{i}", "wb") as f:
+            f.write(b"x" * size)
+    urls = pd.DataFrame({"url": [f"file://{tmp_dir}/{i}" for i in range(6)]})
+    frames = list(_fetcher({}, 1.0, True, held_bytes=10)(iter([urls])))
+    assert [list(map(len, frame["content"].dropna())) for frame in frames] == [[5, 0, 7], [20], [1]]
+    assert [status for frame in frames for status in frame["status"]] == [200] * 5 + [404]
