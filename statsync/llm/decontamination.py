@@ -1,9 +1,9 @@
 """Find test items of benchmarks in training texts, also where they were edited or paraphrased.
 
-Word n-grams of the items seed the search. Only the rarer half of each item's n-grams, by the
-number of training texts that hold them, is looked for. Where one is found, the item is aligned
-with the words around it (Smith-Waterman) and the share of the item that the alignment
-covers is its score.
+Every pair of neighbouring words of an item seeds the search. Where one is found, the item is
+aligned with the words around it (Smith-Waterman) and the share of the item that the alignment
+covers is its score. Passages that hold too few of the item's words to reach the least score
+aren't aligned.
 """
 
 from __future__ import annotations
@@ -18,17 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from statsync.llm.words import WordReader, ngrams
+from statsync.llm.words import WordReader, Words, ngrams
 from statsync.sources.tables import read_table
 
-SEED_WORDS = 3
+#: A copy that scores 0.5 or more keeps two neighbouring words, unless nearly every gap between its words was filled.
+SEED_WORDS = 2
+#: An alignment counts from this many equal words on, so that everyday phrases aren't taken for short items.
+LEAST_WORDS = 3
+#: Seeds found in a chunk of texts that are looked at together; those of one text always are.
+HITS = 1 << 20
 #: What an edited word and a missing or added word cost, where an equal word counts 1.
 MISMATCH, GAP = 0.5, 0.5
 
 
 @dataclass
 class Items:
-    """Word hashes of some test items, and where their seed n-grams stand in them."""
+    """Word hashes of some test items, and where their seeds, which are sorted, stand in them."""
 
     ids: list
     words: list[np.ndarray]
@@ -50,7 +55,9 @@ def _blocks(benchmark: DataFrame, key: str, text: str, block_bytes: int) -> Iter
             item.append(row + len(words))
             place.append(first - chunk.offsets[row])
             words.extend(np.split(chunk.hashes, chunk.offsets[1:-1]))
-        return Items([r[0] for r in rows], words, np.concatenate(grams), np.concatenate(item), np.concatenate(place))
+        seeds = np.concatenate(grams)
+        order = np.argsort(seeds, kind="stable")
+        return Items([r[0] for r in rows], words, seeds[order], np.concatenate(item)[order], np.concatenate(place)[order])
 
     rows, size = [], 0
     for r in benchmark.select(key, F.col(text).cast("string")).where(F.col(text).isNotNull()).toLocalIterator():
@@ -63,33 +70,6 @@ def _blocks(benchmark: DataFrame, key: str, text: str, block_bytes: int) -> Iter
         yield block(rows)
 
 
-def _rare(docs: DataFrame, text: str, items: Items) -> Items:
-    """Keep the seeds of each item that no more training texts hold than its median seed."""
-    seeds = np.unique(items.seeds)
-
-    def count(batches):
-        reader, counts = WordReader(lower=True), np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for words in reader.chunks(batch.column(0)):
-                grams, first = ngrams(words, SEED_WORDS)
-                at = np.minimum(np.searchsorted(seeds, grams), len(seeds) - 1)
-                hit = np.flatnonzero(seeds[at] == grams)
-                row = np.searchsorted(words.offsets, first[hit], "right") - 1
-                counts += np.bincount(np.unique(row * len(seeds) + at[hit]) % len(seeds), minlength=len(seeds))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["seed", "texts"])
-
-    held = np.zeros(len(seeds))
-    for row in docs.select(F.col(text).cast("string")).mapInArrow(count, "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("texts")).collect():
-        held[row["seed"]] = row["texts"]
-    held = held[np.searchsorted(seeds, items.seeds)]
-    order = np.argsort(items.item, kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(items.item[order])) + 1)
-    kept = np.sort(np.concatenate([part[held[part] <= np.median(held[part])] for part in parts]))
-    kept = kept[np.argsort(items.seeds[kept], kind="stable")]
-    return Items(items.ids, items.words, items.seeds[kept], items.item[kept], items.place[kept])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Score of the best local alignment of two word sequences, and the word of the passage that it ends at."""
     steps = GAP * np.arange(1, len(passage) + 1)
@@ -105,37 +85,61 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def _passages(words: Words, items: Items, slack: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, item, first word and end of every passage around seeds that lie close together.
+
+    ``slack`` has the words that each item's copy may have more than the item.
+    """
+    grams, first = ngrams(words, SEED_WORDS)
+    low, high = np.searchsorted(items.seeds, grams, "left"), np.searchsorted(items.seeds, grams, "right")
+    hit = np.flatnonzero(high > low)
+    rows = np.searchsorted(words.offsets, first[hit], "right") - 1
+    sums = np.r_[0, np.cumsum(high[hit] - low[hit])]
+    lengths = np.array([len(w) for w in items.words])
+    k = 0
+    while k < len(hit):
+        # As many whole rows as have HITS seeds together, at least one.
+        last = np.searchsorted(sums, sums[k] + HITS, "right") - 1
+        last = len(hit) if last >= len(hit) else max(np.searchsorted(rows, rows[last]), np.searchsorted(rows, rows[k], "right"))
+        part, times = hit[k:last], np.diff(sums[k:last + 1])
+        seed = np.repeat(low[part] - (sums[k:last] - sums[k]), times) + np.arange(times.sum())
+        row, item, begin = np.repeat(rows[k:last], times), items.item[seed], np.repeat(first[part], times) - items.place[seed]
+        order = np.lexsort((begin, item, row))
+        row, item, begin = row[order], item[order], begin[order]
+        new = np.r_[True, (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(begin) > lengths[item[1:]])]
+        head, tail = np.flatnonzero(new), np.flatnonzero(np.r_[new[1:], True])
+        row, item = row[head], item[head]
+        yield (row, item, np.maximum(words.offsets[row], begin[head] - slack[item]),
+               np.minimum(words.offsets[row + 1], begin[tail] + lengths[item] + slack[item]))
+        k = last
+
+
 def _search(items: Items, least_score: float, kind: pa.DataType):
     """A function from a text column to the leaks in each text."""
     keys = pa.array(items.ids)
+    known = np.unique(np.concatenate(items.words))
+    codes = [np.searchsorted(known, words) for words in items.words]
+    least = [max(least_score * len(words), LEAST_WORDS) for words in items.words]
+    slack = np.array([int(max(len(words) - need, 0) / GAP) for words, need in zip(items.words, least)])
 
     def run(texts: pa.Array) -> pa.Array:
         reader, leaks = WordReader(lower=True), []
+        held = np.zeros(len(known) + 1, bool)
         for words in reader.chunks(texts):
-            grams, first = ngrams(words, SEED_WORDS)
-            low, high = np.searchsorted(items.seeds, grams, "left"), np.searchsorted(items.seeds, grams, "right")
-            hit = np.flatnonzero(high > low)
-            times = high[hit] - low[hit]
-            seed = np.repeat(low[hit] - np.r_[0, np.cumsum(times)[:-1]], times) + np.arange(times.sum()) if len(hit) else hit
-            at, item = np.repeat(first[hit], times), items.item[seed]
-            row = np.searchsorted(words.offsets, at, "right") - 1
-            begin = at - items.place[seed]
-            order = np.lexsort((begin, item, row))
+            code = np.searchsorted(known, words.hashes)
+            code[known[np.minimum(code, len(known) - 1)] != words.hashes] = len(known)
             found: list[dict] = [{} for _ in range(words.n_rows)]
-            k = 0
-            while k < len(order):
-                r, i, start = row[order[k]], item[order[k]], begin[order[k]]
-                length = len(items.words[i])
-                last = start
-                while k < len(order) and row[order[k]] == r and item[order[k]] == i and begin[order[k]] - last <= length:
-                    last = begin[order[k]]
-                    k += 1
-                a, b = max(words.offsets[r], start - length // 2), min(words.offsets[r + 1], last + length + length // 2)
-                score, end = align(items.words[i], words.hashes[a:b])
-                score /= length
-                if score >= least_score and score > found[r].get(i, (0, 0))[0]:
-                    found[r][i] = (score, int(a + end - words.offsets[r]))
-            leaks.extend([[{"item": keys[int(i)].as_py(), "score": s, "last_word": e} for i, (s, e) in sorted(f.items())] for f in found])
+            for passages in _passages(words, items, slack):
+                for r, i, a, b in zip(*(column.tolist() for column in passages)):
+                    held[code[a:b]] = True
+                    equal = np.count_nonzero(held[codes[i]])
+                    held[code[a:b]] = False
+                    if equal < least[i]:
+                        continue
+                    score, end = align(items.words[i], words.hashes[a:b])
+                    if score >= least[i] and score / len(codes[i]) > found[r].get(i, (0, 0))[0]:
+                        found[r][i] = (score / len(codes[i]), int(a + end - words.offsets[r]))
+            leaks.extend([[{"item": keys[i].as_py(), "score": s, "last_word": e} for i, (s, e) in sorted(f.items())] for f in found])
         return pa.array(leaks, kind)
 
     return run
@@ -148,14 +152,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_k
     ``score`` is 1 for an exact copy. ``last_word`` is the place of the passage's last word in the text,
     from 0. A-Z are lower-cased. Null and empty texts hold no items. Null items and those of fewer
     than three words are never found. A column named like ``into`` is replaced. The text is
-    read twice for each ``block_bytes`` of test items.
+    searched once for each ``block_bytes`` of test items.
     """
     leak = StructType([StructField("item", benchmark.schema[item_key].dataType), StructField("score", DoubleType()), StructField("last_word", LongType())])
     kind = to_arrow_type(ArrayType(leak))
     found = []
     for items in _blocks(benchmark, item_key, item_text, block_bytes):
         if len(items.seeds):
-            search = F.arrow_udf(_search(_rare(docs, text, items), least_score, kind), ArrayType(leak))
+            search = F.arrow_udf(_search(items, least_score, kind), ArrayType(leak))
             found.append(search(F.col(text).cast("string")))
     return docs.withColumn(into, F.concat(*found) if found else F.array().cast(ArrayType(leak)))
 

@@ -119,6 +119,16 @@ def test_copied_and_edited_test_items_are_found(spark, docs):
     assert decontamination.find_leaks(docs, benchmark.where("false")).where("size(leaks) > 0").count() == 0
 
 
+@pytest.mark.parametrize("every", [3, 5])
+def test_evenly_edited_test_items_are_found(spark, every):
+    # Items made up for this test, each with every third or fifth word changed in its copy.
+    items = [(i, prose(400 + i, 40)) for i in range(20)]
+    copies = [(i, " ".join(f"edit{k}" if k % every == every - 1 else word for k, word in enumerate(text.split(" ")))) for i, text in items]
+    texts = [(i, f"{prose(500 + i, 50)} {copy} {prose(600 + i, 50)}") for i, copy in copies]
+    found = decontamination.find_leaks(spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, leak.item) for r in found.collect() for leak in r.leaks} == {(i, i) for i, _ in items}
+
+
 def test_pieces_restore_the_text_and_come_best_first(docs):
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.encode_texts(docs, vocabulary)
