@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 from string import punctuation
 
 import numpy as np
@@ -67,7 +67,7 @@ def read_vocabulary(model_file: str, ranked: bool = True) -> Vocabulary:
 
 
 class _Solved(dict):
-    """Ids of the best segmentation by part; solves what it hasn't met and forgets all when full."""
+    """What was found for each part; solves what it hasn't met and forgets all when full."""
 
     def __init__(self, solve):
         super().__init__()
@@ -101,6 +101,8 @@ class Segmenter:
         marks = re.escape("".join(mark for mark in punctuation if mark not in tied)) or "\n"
         self.parts = re.compile("(?s).+" if crossing else f"{SPACE}*[{letters}]++(?=[{marks}])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.solved = _Solved(self._best)
+        self.margins = _Solved(self._margin)
+        self.ranked = _Solved(lambda key: self.lattice_best(*key))
 
     def _lattice(self, part: str) -> tuple[list[float], list[list[tuple]]]:
         """The best score of every prefix, and the pieces (length, id, score) that end at its end."""
@@ -133,6 +135,27 @@ class Segmenter:
             end -= into[end][0]
         return tuple(ids[::-1])
 
+    def _margin(self, part: str) -> tuple[float, float, tuple[int, ...]]:
+        """Score of the best segmentation, what the second best loses to it (infinite if there is none), and the best one's ids."""
+        if not self.single.issuperset(part):
+            (score, ids), *others = self.lattice_best(part, 2)
+            return score, score - others[0][0] if others else math.inf, ids
+        best, second, into = [0.0] + [-math.inf] * len(part), [-math.inf] * (len(part) + 1), [None] * (len(part) + 1)
+        for last, arc in self.automaton.iter(part):
+            end, begin = last + 1, last + 1 - arc[0]
+            score = best[begin] + arc[2]
+            if score > best[end]:
+                other = second[begin] + arc[2]
+                second[end] = other if other > best[end] else best[end]
+                best[end], into[end] = score, arc
+            elif score > second[end]:
+                second[end] = score
+        ids, end = [], len(part)
+        while end:
+            ids.append(into[end][1])
+            end -= into[end][0]
+        return best[-1], best[-1] - second[-1], tuple(ids[::-1])
+
     def lattice_best(self, part: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best segmentations of a part as (score, ids), best first."""
         best, ending = self._lattice(part)
@@ -173,24 +196,34 @@ class Segmenter:
 
     def n_best(self, text: str, count: int) -> list[tuple[float, list[int]]]:
         """The ``count`` best segmentations of a text as (score, ids), best first; fewer if it has no more."""
-        parts = []
+        parts, found = [], []
         for stretch in self._stretches(text):
             if stretch is None:
                 _, ids, score = self._spelled(SPACE)
-                parts.append([(score, ids)])
+                parts.append(SPACE)
+                found.append((score, math.inf, ids))
             else:
-                parts.extend(self.lattice_best(part, count) for part in stretch)
+                parts.extend(stretch)
+                found.extend(map(self.margins.__getitem__, stretch))
+        scores, losses, best = zip(*found) if found else ((), (), ())
         # A segmentation of rank r leaves the best one in fewer than r parts, and only in those
         # whose second best costs least.
-        loose = heapq.nsmallest(count - 1, [(part[0][0] - part[1][0], k) for k, part in enumerate(parts) if len(part) > 1])
+        loose = [k for loss, k in heapq.nsmallest(count - 1, zip(losses, range(len(losses)))) if loss < math.inf]
+        options = {k: self.ranked[parts[k], count] for k in loose}
         ranked = [(0.0, ())]
-        for _, k in loose:
-            ranked = heapq.nsmallest(count, [(loss + parts[k][0][0] - other[0], (*changes, (k, j))) for loss, changes in ranked for j, other in enumerate(parts[k])])
-        top = math.fsum(part[0][0] for part in parts)
+        for k in loose:
+            # What joins rank i so far with rank j of the part has (i + 1) * (j + 1) - 1 others before it.
+            ranked = heapq.nsmallest(count, [
+                (loss + options[k][0][0] - options[k][j][0], (*changes, (k, j)) if j else changes)
+                for i, (loss, changes) in enumerate(ranked) for j in range(min(len(options[k]), count // (i + 1)))])
+        top, ids = math.fsum(scores), list(chain.from_iterable(best))
+        begins = list(accumulate(map(len, best), initial=0))
         out = []
         for loss, changes in ranked:
-            chosen = dict(changes)
-            out.append((top - loss, [number for k, part in enumerate(parts) for number in part[chosen.get(k, 0)][1]]))
+            changed = ids[:]
+            for k, j in sorted(changes, reverse=True):
+                changed[begins[k]:begins[k + 1]] = options[k][j][1]
+            out.append((top - loss, changed))
         return out
 
 
@@ -235,17 +268,24 @@ def segment_texts(docs: DataFrame, vocabulary: Vocabulary, count: int, text: str
     """Add the ``count`` best segmentations of each text as an array of (score, ids), best first.
 
     Made for subword regularisation, where training draws from several segmentations. Null and
-    empty texts have one, without ids. A column named like ``into`` is replaced.
+    empty texts have one, without ids. ``restored`` is added too: whether the ids of every
+    segmentation decode to exactly the text. Columns named ``restored`` or like ``into`` are replaced.
     """
-    kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32()))]))
-
-    @F.arrow_udf("array<struct<score:double,ids:array<int>>>")
+    @F.arrow_udf("struct<found:array<struct<score:double,ids:array<int>>>,restored:boolean>")
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(vocabulary)
-        for texts in batches:
-            yield pa.array([[{"score": score, "ids": ids} for score, ids in segmenter.n_best(value.as_py() or "", count)] for value in texts], kind)
+        segmenter, joiner = Segmenter(vocabulary), Joiner(vocabulary)
+        for column in batches:
+            for texts in text_chunks(column, max(CHUNK // count, 1)):
+                found = [segmenter.n_best(value, count) for value in texts]
+                restored = [all(joiner.decode(ids) == value for _, ids in ranked) for ranked, value in zip(found, texts)]
+                every = [one for ranked in found for one in ranked]
+                pairs = pa.StructArray.from_arrays([pa.array([score for score, _ in every], pa.float64()), _lists(ids for _, ids in every)], ["score", "ids"])
+                ends = pa.array(accumulate(map(len, found), initial=0), pa.int32())
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pairs), pa.array(restored, pa.bool_())], ["found", "restored"])
 
-    return docs.withColumn(into, segment(F.col(text).cast("string")))
+    names = [c for c in docs.columns if c not in (into, "restored")]
+    found = docs.select(F.struct(*docs.columns).alias("row"), segment(F.col(text).cast("string")).alias("found"))
+    return found.select(*[F.col("row")[c].alias(c) for c in names], F.col("found.found").alias(into), F.col("found.restored").alias("restored"))
 
 
 def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into: str = "text") -> DataFrame:
@@ -267,12 +307,13 @@ def _lists(rows) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32) if values else [], pa.int32()))
 
 
-def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """The piece ids of every document, and whether they decode to exactly its text.
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None, count: int = 4) -> DataFrame:
+    """The ``count`` best segmentations of every document, and whether they decode to exactly its text.
 
-    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, unless
-    another file is given.
+    ``ids`` are those of the best one, ``n_pieces`` is their number. The model is
+    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, unless another file is given.
     """
     vocabulary = read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
+    found = segment_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, count)
+    best = F.col("segmentations")[0]["ids"]
+    return found.select("doc_id", F.size(best).alias("n_pieces"), best.alias("ids"), "restored", "segmentations")

@@ -146,3 +146,14 @@ def test_pieces_restore_the_text_and_come_best_first(docs):
         best = sorted(every("▁" + text.replace(" ", "▁")), reverse=True)[:9]
         assert [round(s, 9) for s, _ in segmenter.n_best(text, 9)] == [round(s, 9) for s, _ in best]
         assert segmenter.n_best(text, 1)[0][1] == segmenter.encode(text)
+
+
+def test_every_document_has_its_best_segmentations(spark, sf_small):
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    segmenter = pieces.Segmenter(vocabulary)
+    rows = pieces.document_pieces(spark, sf_small, count=3).join(spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text"), "doc_id").collect()
+    assert rows
+    for row in rows:
+        assert [(s.score, s.ids) for s in row.segmentations] == segmenter.n_best(row.text or "", 3)
+        assert row.ids == row.segmentations[0].ids == segmenter.encode(row.text or "") and row.n_pieces == len(row.ids) and row.restored
+        assert len({tuple(s.ids) for s in row.segmentations}) == (3 if row.text else 1)
