@@ -8,6 +8,9 @@ whole, and each of its lines is looked up as a text of its own, which finds noti
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +51,7 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
 THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: Full texts, by SPDX identifier. Titles are optional, so both forms are listed.
+#: Full texts of short licences, by SPDX identifier. Titles are optional, so both forms are listed. Long ones are files in ``license_texts``.
 TEXTS = [
     ("MIT", f"{_MIT_GRANT}\n{_MIT_WARRANTY}"),
     ("MIT", f"MIT License\n{_MIT_GRANT}\n{_MIT_WARRANTY}"),
@@ -78,9 +81,25 @@ NOTICES = [
 _COPYRIGHT_LINE = r"(?im)^[^\p{L}\n(©]*(?:copyright\b(?! (?:notice|holder|owner|law))|\(c\)|©|all rights reserved).*$"
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """Identifier and text of the licences in ``license_texts``, in the forms in which they are passed on.
+
+    Their advice on how to apply them, after the end of the terms, is often left out. Lines may be
+    wrapped or hold a paragraph each, which decides what a copyright line is.
+    """
+    found = []
+    for file in sorted(files("statsync.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name):
+        text = file.read_text("utf-8")
+        terms = re.match(r"(?s).*?END OF TERMS AND CONDITIONS", text)
+        for form in [text, terms[0]] if terms else [text]:
+            paragraphs = re.sub(r"(?m)^(?!\s*Copyright [(\[])(.*\S)[ \t]*\n(?=[ \t]*\S)", r"\1 ", form)
+            found += [(file.name.removesuffix(".txt"), form), (file.name.removesuffix(".txt"), paragraphs)]
+    return found
+
+
 def known_licenses() -> list[tuple[str, str]]:
     """Identifier and text of every licence text and notice that is looked up."""
-    return TEXTS + [(license_id, notice.format(name)) for license_id, name in NAMES for notice in NOTICES]
+    return TEXTS + long_texts() + [(license_id, notice.format(name)) for license_id, name in NAMES for notice in NOTICES]
 
 
 def canonical_lines(text: Column) -> Column:

@@ -91,6 +91,18 @@ def test_licences_are_known_by_their_whole_text(spark):
     assert [(r.license_id, r.notice_ids) for r in rows] == [("MIT", []), (None, []), (None, ["MIT"]), (None, []), (None, [])]
 
 
+def test_long_licences_are_known_by_their_whole_text(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    texts = [open(os.path.join(folder, f"{name}.txt"), encoding="utf-8").read() for name in names]
+    terms = texts[0][:texts[0].index("END OF TERMS AND CONDITIONS") + 27]
+    # One paragraph a line, as web pages have it.
+    flowing = "\n\n".join(" ".join(part.split()) for part in terms.split("\n\n"))
+    rows = [*texts, terms, flowing, texts[0].upper().replace("\n", "\r\n"), texts[0].replace("perpetual", "yearly")]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(rows)), SCHEMA), licenses.known_licenses()).orderBy("doc_id").collect()
+    assert [r.license_id for r in found] == [*names, "Apache-2.0", "Apache-2.0", "Apache-2.0", None]
+
+
 def test_languages_of_held_out_texts(spark):
     english, german = "the thing that they think with this other weather ", "ich nicht auch schon durch eine schöne sache zwischen "
     rows = [(i, (english if i % 2 else german) + prose(i, 3), "en" if i % 2 else "de") for i in range(40)]
