@@ -12,7 +12,7 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, chain
 from string import punctuation
@@ -27,7 +27,7 @@ from statsync.sources.tables import read_table
 
 SPACE = "▁"
 #: Pieces that remember their segmentation in a task.
-CACHE = 1 << 17
+CACHE = 1 << 19
 #: Code points of text whose ids are held at once; one longer text is encoded alone.
 CHUNK = 1 << 20
 
@@ -66,6 +66,26 @@ def read_vocabulary(model_file: str, ranked: bool = True) -> Vocabulary:
     return Vocabulary(pieces, [byte_ids[b] for b in range(256)], min(s for _, s in pieces.values()) - 1)
 
 
+class Joiner:
+    """Decodes ids of a vocabulary."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        size = 1 + max([*vocabulary.byte_ids, *(number for number, _ in vocabulary.pieces.values())])
+        self.values = [b""] * size
+        for piece, (number, _) in vocabulary.pieces.items():
+            self.values[number] = piece.replace(SPACE, " ").encode("utf-8", "surrogatepass")
+        for byte, number in enumerate(vocabulary.byte_ids):
+            self.values[number] = bytes([byte])
+
+    def spell(self, ids: Iterable[int]) -> bytes:
+        """The bytes that some ids stand for, wherever they stand in a text."""
+        return b"".join(map(self.values.__getitem__, ids))
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that was encoded as ``ids``. Bytes that form no character are replaced."""
+        return self.spell(ids)[1:].decode("utf-8", "replace")
+
+
 class _Solved(dict):
     """What was found for each part; solves what it hasn't met and forgets all when full."""
 
@@ -73,11 +93,11 @@ class _Solved(dict):
         super().__init__()
         self.solve = solve
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
+    def __missing__(self, part):
         if len(self) >= CACHE:
             self.clear()
-        ids = self[part] = self.solve(part)
-        return ids
+        found = self[part] = self.solve(part)
+        return found
 
 
 class Segmenter:
@@ -87,6 +107,7 @@ class Segmenter:
         import ahocorasick
 
         self.vocabulary = vocabulary
+        self.joiner = Joiner(vocabulary)
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in vocabulary.pieces.items():
             self.automaton.add_word(piece, (len(piece), number, score))
@@ -100,9 +121,15 @@ class Segmenter:
         tied = {mark for piece in vocabulary.pieces for mark in re.findall(f"[{letters}]([^{letters}])", piece)}
         marks = re.escape("".join(mark for mark in punctuation if mark not in tied)) or "\n"
         self.parts = re.compile("(?s).+" if crossing else f"{SPACE}*[{letters}]++(?=[{marks}])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self.solved = _Solved(self._best)
-        self.margins = _Solved(self._margin)
-        self.ranked = _Solved(lambda key: self.lattice_best(*key))
+        # Ids of parts are held as the bytes of 32-bit numbers, so those of a text are joined without touching each.
+        self.solved = _Solved(lambda part: self._packed(self._best(part)))
+        self.margins = _Solved(lambda part: (*(found := self._margin(part))[:2], *self._packed(found[2])))
+        self.ranked = _Solved(lambda key: [(score, *self._packed(ids)) for score, ids in self.lattice_best(*key)])
+        self.mark = self._packed(self._spelled(SPACE)[1])
+
+    def _packed(self, ids: Iterable[int]) -> tuple[bytes, bytes]:
+        """The bytes of some ids, and what they decode to."""
+        return array("i", ids).tobytes(), self.joiner.spell(ids)
 
     def _lattice(self, part: str) -> tuple[list[float], list[list[tuple]]]:
         """The best score of every prefix, and the pieces (length, id, score) that end at its end."""
@@ -120,49 +147,56 @@ class Segmenter:
         spelled = letter.encode("utf-8", "surrogatepass")
         return 1, tuple(self.vocabulary.byte_ids[b] for b in spelled), self.vocabulary.byte_score * len(spelled)
 
-    def _best(self, part: str) -> tuple[int, ...]:
+    def _best(self, part: str) -> Iterable[int]:
         """The best segmentation alone: the search then never leaves the path that the forward pass found."""
         if not self.single.issuperset(part):
             return self.lattice_best(part, 1)[0][1]
-        best, into = [0.0] + [-math.inf] * len(part), [None] * (len(part) + 1)
+        # Scores are held by last character; that of nothing stands at the end, where -1 finds it.
+        best, into = [-math.inf] * len(part) + [0.0], [None] * len(part)
         for last, arc in self.automaton.iter(part):
-            score = best[last + 1 - arc[0]] + arc[2]
-            if score > best[last + 1]:
-                best[last + 1], into[last + 1] = score, arc
-        ids, end = [], len(part)
-        while end:
-            ids.append(into[end][1])
-            end -= into[end][0]
-        return tuple(ids[::-1])
-
-    def _margin(self, part: str) -> tuple[float, float, tuple[int, ...]]:
+            score = best[last - arc[0]] + arc[2]
+            if score > best[last]:
+                best[last], into[last] = score, arc
+        return self._back(into)
+
+    def _back(self, into: list[tuple]) -> list[int]:
+        """The ids of the pieces that lead to the end of a part."""
+        ids, last = [], len(into) - 1
+        while last >= 0:
+            length, number, _ = into[last]
+            ids.append(number)
+            last -= length
+        ids.reverse()
+        return ids
+
+    def _margin(self, part: str) -> tuple[float, float, Iterable[int]]:
         """Score of the best segmentation, what the second best loses to it (infinite if there is none), and the best one's ids."""
         if not self.single.issuperset(part):
             (score, ids), *others = self.lattice_best(part, 2)
             return score, score - others[0][0] if others else math.inf, ids
-        best, second, into = [0.0] + [-math.inf] * len(part), [-math.inf] * (len(part) + 1), [None] * (len(part) + 1)
+        size = len(part)
+        best, second, into = [-math.inf] * size + [0.0], [-math.inf] * (size + 1), [None] * size
         for last, arc in self.automaton.iter(part):
-            end, begin = last + 1, last + 1 - arc[0]
-            score = best[begin] + arc[2]
-            if score > best[end]:
-                other = second[begin] + arc[2]
-                second[end] = other if other > best[end] else best[end]
-                best[end], into[end] = score, arc
-            elif score > second[end]:
-                second[end] = score
-        ids, end = [], len(part)
-        while end:
-            ids.append(into[end][1])
-            end -= into[end][0]
-        return best[-1], best[-1] - second[-1], tuple(ids[::-1])
+            length, _, gain = arc
+            score, top = best[last - length] + gain, best[last]
+            if score > top:
+                other = second[last - length] + gain
+                second[last] = other if other > top else top
+                best[last], into[last] = score, arc
+            elif score > second[last]:
+                second[last] = score
+        return best[size - 1], best[size - 1] - second[size - 1], self._back(into)
 
     def lattice_best(self, part: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best segmentations of a part as (score, ids), best first."""
         best, ending = self._lattice(part)
         found, order = [], 0
-        queue = [(-best[-1], 0, len(part), 0.0, None)]
+        # No segmentation needs more than ``count`` ways to the end of the part from any place. Of equally
+        # good ones, that nearest to the start goes on first. So ties, as in a run of one letter, cost no more.
+        visits = [0] * len(ending)
+        queue = [(-best[-1], len(part), 0, 0.0, None)]
         while queue and len(found) < count:
-            total, _, end, behind, path = heapq.heappop(queue)
+            total, end, _, behind, path = heapq.heappop(queue)
             if not end:
                 ids: list[int] = []
                 while path:
@@ -170,9 +204,12 @@ class Segmenter:
                     path = path[1]
                 found.append((-total, tuple(ids)))
                 continue
+            if visits[end] == count:
+                continue
+            visits[end] += 1
             for length, number, score in ending[end]:
                 order += 1
-                heapq.heappush(queue, (-(best[end - length] + score + behind), order, end - length, score + behind, (number, path)))
+                heapq.heappush(queue, (-(best[end - length] + score + behind), end - length, order, score + behind, (number, path)))
         return found
 
     def _stretches(self, text: str):
@@ -187,28 +224,33 @@ class Segmenter:
                 yield None
                 yield self.parts.findall(stretch.replace(" ", SPACE))
 
+    def packed(self, text: str) -> tuple[bytes, bytes]:
+        """The best segmentation of a text as the bytes of its ids, and what these decode to."""
+        found: list[tuple[bytes, bytes]] = []
+        for parts in self._stretches(text):
+            found.extend((self.mark,) if parts is None else map(self.solved.__getitem__, parts))
+        ids, spelled = zip(*found) if found else ((), ())
+        return b"".join(ids), b"".join(spelled)[1:]
+
     def encode(self, text: str) -> list[int]:
         """The ids of the best segmentation of a text."""
-        ids: list[int] = []
-        for parts in self._stretches(text):
-            ids.extend(self._spelled(SPACE)[1] if parts is None else chain.from_iterable(map(self.solved.__getitem__, parts)))
-        return ids
+        return unpacked(self.packed(text)[0])
 
-    def n_best(self, text: str, count: int) -> list[tuple[float, list[int]]]:
-        """The ``count`` best segmentations of a text as (score, ids), best first; fewer if it has no more."""
+    def packed_best(self, text: str, count: int) -> list[tuple[float, bytes, bytes]]:
+        """The ``count`` best segmentations as (score, bytes of the ids, what they decode to), best first."""
         parts, found = [], []
         for stretch in self._stretches(text):
             if stretch is None:
-                _, ids, score = self._spelled(SPACE)
                 parts.append(SPACE)
-                found.append((score, math.inf, ids))
+                found.append((self._spelled(SPACE)[2], math.inf, *self.mark))
             else:
                 parts.extend(stretch)
                 found.extend(map(self.margins.__getitem__, stretch))
-        scores, losses, best = zip(*found) if found else ((), (), ())
+        scores, losses, ids, spelled = zip(*found) if found else ((), (), (), ())
         # A segmentation of rank r leaves the best one in fewer than r parts, and only in those
         # whose second best costs least.
-        loose = [k for loss, k in heapq.nsmallest(count - 1, zip(losses, range(len(losses)))) if loss < math.inf]
+        least = np.argsort(np.array(losses), kind="stable")[:count - 1].tolist()
+        loose = [k for k in least if losses[k] < math.inf]
         options = {k: self.ranked[parts[k], count] for k in loose}
         ranked = [(0.0, ())]
         for k in loose:
@@ -216,31 +258,24 @@ class Segmenter:
             ranked = heapq.nsmallest(count, [
                 (loss + options[k][0][0] - options[k][j][0], (*changes, (k, j)) if j else changes)
                 for i, (loss, changes) in enumerate(ranked) for j in range(min(len(options[k]), count // (i + 1)))])
-        top, ids = math.fsum(scores), list(chain.from_iterable(best))
-        begins = list(accumulate(map(len, best), initial=0))
-        out = []
+        top, whole, out = math.fsum(scores), b"".join(spelled)[1:], []
+        changed, reads = list(ids), list(spelled)
         for loss, changes in ranked:
-            changed = ids[:]
-            for k, j in sorted(changes, reverse=True):
-                changed[begins[k]:begins[k + 1]] = options[k][j][1]
-            out.append((top - loss, changed))
+            for k, j in changes:
+                changed[k], reads[k] = options[k][j][1:]
+            same = all(reads[k] == spelled[k] for k, _ in changes)
+            out.append((top - loss, b"".join(changed), whole if same else b"".join(reads)[1:]))
+            for k, _ in changes:
+                changed[k], reads[k] = ids[k], spelled[k]
         return out
 
+    def n_best(self, text: str, count: int) -> list[tuple[float, list[int]]]:
+        """The ``count`` best segmentations of a text as (score, ids), best first; fewer if it has no more."""
+        return [(score, unpacked(ids)) for score, ids, _ in self.packed_best(text, count)]
 
-class Joiner:
-    """Decodes ids of a vocabulary."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        size = 1 + max([*vocabulary.byte_ids, *(number for number, _ in vocabulary.pieces.values())])
-        self.values = [b""] * size
-        for piece, (number, _) in vocabulary.pieces.items():
-            self.values[number] = piece.replace(SPACE, " ").encode("utf-8", "surrogatepass")
-        for byte, number in enumerate(vocabulary.byte_ids):
-            self.values[number] = bytes([byte])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded as ``ids``. Bytes that form no character are replaced."""
-        return b"".join(map(self.values.__getitem__, ids))[1:].decode("utf-8", "replace")
+def unpacked(ids: bytes) -> list[int]:
+    return array("i", ids).tolist()
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "ids") -> DataFrame:
@@ -252,12 +287,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
     """
     @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter, joiner = Segmenter(vocabulary), Joiner(vocabulary)
+        segmenter = Segmenter(vocabulary)
         for column in batches:
             for texts in text_chunks(column, CHUNK):
-                ids = [segmenter.encode(text) for text in texts]
-                restored = [joiner.decode(found) == text for found, text in zip(ids, texts)]
-                yield pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["ids", "restored"])
+                found = [segmenter.packed(text) for text in texts]
+                restored = [spelled == text.encode("utf-8", "surrogatepass") for (_, spelled), text in zip(found, texts)]
+                yield pa.StructArray.from_arrays([_lists([ids for ids, _ in found]), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     names = [c for c in docs.columns if c not in (into, "restored")]
     found = docs.select(F.struct(*docs.columns).alias("row"), encode(F.col(text).cast("string")).alias("found"))
@@ -273,13 +308,13 @@ def segment_texts(docs: DataFrame, vocabulary: Vocabulary, count: int, text: str
     """
     @F.arrow_udf("struct<found:array<struct<score:double,ids:array<int>>>,restored:boolean>")
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter, joiner = Segmenter(vocabulary), Joiner(vocabulary)
+        segmenter = Segmenter(vocabulary)
         for column in batches:
             for texts in text_chunks(column, max(CHUNK // count, 1)):
-                found = [segmenter.n_best(value, count) for value in texts]
-                restored = [all(joiner.decode(ids) == value for _, ids in ranked) for ranked, value in zip(found, texts)]
+                found = [segmenter.packed_best(value, count) for value in texts]
+                restored = [{spelled for _, _, spelled in ranked} == {value.encode("utf-8", "surrogatepass")} for ranked, value in zip(found, texts)]
                 every = [one for ranked in found for one in ranked]
-                pairs = pa.StructArray.from_arrays([pa.array([score for score, _ in every], pa.float64()), _lists(ids for _, ids in every)], ["score", "ids"])
+                pairs = pa.StructArray.from_arrays([pa.array([score for score, _, _ in every], pa.float64()), _lists([ids for _, ids, _ in every])], ["score", "ids"])
                 ends = pa.array(accumulate(map(len, found), initial=0), pa.int32())
                 yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pairs), pa.array(restored, pa.bool_())], ["found", "restored"])
 
@@ -299,12 +334,10 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into:
     return docs.withColumn(into, decode(ids))
 
 
-def _lists(rows) -> pa.Array:
-    values, ends = array("i"), [0]
-    for row in rows:
-        values.extend(row)
-        ends.append(len(values))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32) if values else [], pa.int32()))
+def _lists(rows: list[bytes]) -> pa.Array:
+    """Arrays of ids from their bytes."""
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))]))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None, count: int = 4) -> DataFrame:

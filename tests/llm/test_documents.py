@@ -169,3 +169,11 @@ def test_every_document_has_its_best_segmentations(spark, sf_small):
         assert [(s.score, s.ids) for s in row.segmentations] == segmenter.n_best(row.text or "", 3)
         assert row.ids == row.segmentations[0].ids == segmenter.encode(row.text or "") and row.n_pieces == len(row.ids) and row.restored
         assert len({tuple(s.ids) for s in row.segmentations}) == (3 if row.text else 1)
+
+
+@pytest.mark.parametrize("text", ["x" * 40_000, "-" * 40_000, "a b " * 20_000, "aé" * 20_000])
+def test_long_runs_have_their_segmentations(text):
+    segmenter = pieces.Segmenter(pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    found = segmenter.n_best(text, 4)
+    assert len({tuple(ids) for _, ids in found}) == 4 and [score for score, _ in found] == sorted((score for score, _ in found), reverse=True)
+    assert {segmenter.joiner.decode(ids) for _, ids in found} == {text}
