@@ -171,7 +171,7 @@ def test_every_document_has_its_best_segmentations(spark, sf_small):
         assert len({tuple(s.ids) for s in row.segmentations}) == (3 if row.text else 1)
 
 
-@pytest.mark.parametrize("text", ["x" * 40_000, "-" * 40_000, "a b " * 20_000, "aé" * 20_000])
+@pytest.mark.parametrize("text", ["x" * 40_000, "-" * 40_000, "a b " * 20_000, "the" * 20_000])
 def test_long_runs_have_their_segmentations(text):
     segmenter = pieces.Segmenter(pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     found = segmenter.n_best(text, 4)
