@@ -20,21 +20,35 @@ from statsync.session import new_work_dir
 from statsync.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named by their place, so that none clashes with what an operator adds, and the new name of each."""
+    names = {name: f"column {place}" for place, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _named(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*[F.col(number).alias(name) for name, number in names.items()])
+
+
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` is filled in where it was missing."""
-    found = identify(docs, learn_profiles(docs.where(~is_held_out(F.col("doc_id")))))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    profiles = learn_profiles(docs.where(~is_held_out(F.col("doc_id"))))
+    numbered, names = _numbered(docs)
+    found = identify(numbered, profiles, names["text"]).where(F.col("lang_pred") != UNKNOWN)
+    return _named(found.withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred")), names)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
     copies = jaccard_join(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    return find_leaks(docs, read_table(spark, data_dir, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    numbered, names = _numbered(docs)
+    found = find_leaks(numbered, read_table(spark, data_dir, "benchmark"), names["text"])
+    return _named(found.where(F.size("leaks") == 0), names)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +57,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with the piece ids of their text, and whether these decode to exactly it."""
+    """All documents with the piece ids of their text in ``ids``, and in ``restored`` whether these decode to exactly it.
+
+    Columns that had these names are replaced.
+    """
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encode_texts(docs, vocabulary)
 
