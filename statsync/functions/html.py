@@ -1,9 +1,9 @@
 """Hyperlink extraction from directory listing pages, as column expressions.
 
 Listings are hand-written HTML: upper- or lower-case tags, attributes before ``href``,
-double, single or no quotes, line breaks inside tags and links inside comments. The
-anchor pattern below handles those without an HTML parser, so extraction runs inside
-the JVM over whole pages.
+double, single or no quotes, line breaks inside tags, links inside comments or scripts. One pattern
+consumes comments, scripts and whole tags in turn, so an anchor counts only where a tag can
+start. Extraction runs inside the JVM over whole pages.
 """
 
 from __future__ import annotations
@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from statsync.functions.columns import col_of
 
-# HTML comments, removed before looking for anchors.
-COMMENT = r"(?s)<!--.*?(-->|$)"
-# An <a> start tag with an href attribute; group 1 is the raw attribute value. Attributes
-# before it are matched one at a time, quoted values as units, so a '>' or 'href=' inside a
-# quoted value is text.
-_ATTRIBUTE = r"""[\s/]*+(?!href[\s=>/])[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?)?+"""
-ANCHOR_HREF = rf"""(?is)<a(?=[\s/])(?:{_ATTRIBUTE})*+[\s/]*+href\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]*)"""
+# An attribute with its value, if any. Quoted values are units, so a '>' inside one is text.
+_VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+"""
+_ATTRIBUTE = rf"[\s/]*+[^\s>/][^\s=>/]*+{_VALUE}"
+_OTHER_ATTRIBUTE = rf"[\s/]*+(?!href[\s=>/])[^\s>/][^\s=>/]*+{_VALUE}"
+_TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+>"
+# What a page is read in: a comment; an element that holds text only, up to its end tag; an anchor, whose
+# first href attribute is group 1; any other tag; the rest of the page, if a tag never ends.
+_TEXT_ONLY = "script|style|textarea|title|xmp|iframe|noembed|noframes"
+MARKUP = "(?is)" + "|".join([
+    r"<!--(?:-?>|.*?(?:--!?>|\z))",
+    rf"<a(?=[\s/])(?:{_OTHER_ATTRIBUTE})*+[\s/]*+(href{_VALUE}){_TAG_END}",
+    rf"<({_TEXT_ONLY})(?=[\s/>]){_TAG_END}.*?(?:</\2(?=[\s/>])|\z)",
+    rf"<[a-z][^\s/>]*+{_TAG_END}",
+    r"<[/!?][^>]*+>",
+    r"<[a-z/!?].*+",
+])
 # Tokens of an attribute value: character references or runs of other text.
 _TOKENS = r"(&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&)"
 # Named character references decoded in attribute values.
@@ -58,14 +67,15 @@ def decode_references(c) -> Column:
 
 
 def strip_quotes(c) -> Column:
+    """An attribute value without the quotes around it."""
     c = col_of(c)
-    return F.when(c.rlike(r"""^(".*"|'.*')$"""), F.substr(c, F.lit(2), F.length(c) - 2)).otherwise(c)
+    return F.when(c.rlike("""^["']"""), F.substr(c, F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
 def href_values(html) -> Column:
-    """Array of raw href attribute values of the anchors outside comments, in order."""
-    visible = F.regexp_replace(col_of(html), COMMENT, "")
-    return F.regexp_extract_all(visible, F.lit(ANCHOR_HREF), 1)
+    """Array of raw href attribute values of a page's anchors, in order; empty text for an href without a value."""
+    found = F.filter(F.regexp_extract_all(col_of(html), F.lit(MARKUP), 1), lambda attribute: attribute != "")
+    return F.transform(found, lambda attribute: F.regexp_replace(attribute, r"^....\s*=?\s*", ""))
 
 
 def clean_href(raw) -> Column:

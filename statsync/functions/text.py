@@ -29,10 +29,6 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # The same, with a fraction made only of zeros (or none): an integral number.
 PLAIN_INTEGRAL = r"^[+-]?[0-9]+(\.0+)?$"
 
-# Scale used for exact sums of parsed value texts.
-EXACT_DECIMAL = "decimal(38,18)"
-
-
 # The same set without the plain space, which ``F.trim`` already removes.
 _OTHER_WHITESPACE = WHITESPACE_CHARS.replace(" ", "")
 
@@ -60,20 +56,10 @@ def clean_text(c) -> Column:
     return blank_to_null(utrim(c))
 
 
-def is_plain_decimal(c) -> Column:
-    return col_of(c).rlike(PLAIN_DECIMAL)
-
-
-def parse_decimal(c, trimmed: bool = False) -> Column:
-    """Exact decimal of a plain decimal text, NULL for anything else."""
-    c = col_of(c) if trimmed else utrim(c)
-    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(EXACT_DECIMAL))
-
-
-def parse_double(c, trimmed: bool = False) -> Column:
-    """Double of a plain decimal text, NULL for anything else."""
+def decimal_text(c, trimmed: bool = False) -> Column:
+    """A plain decimal text as it stands, NULL for anything else. No digit is lost."""
     c = col_of(c) if trimmed else utrim(c)
-    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
+    return F.when(c.rlike(PLAIN_DECIMAL), c)
 
 
 def parse_integral(c, trimmed: bool = False) -> Column:

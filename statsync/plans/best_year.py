@@ -1,6 +1,6 @@
 """Yearly totals and the best year of each series.
 
-Sums are taken over exact decimals parsed from the value texts, so equal totals are
+Sums are taken over the digits of the value texts, so equal totals are
 really equal and the earliest-year tie-break is stable across runs and partitionings.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statsync.functions.exact import decimal_order, exact_sums
 from statsync.operators.partitioning import spread
 from statsync.operators.ranking import arg_max
 from statsync.plans.series import _series, clean_series_exact, coerce_lines_exact
@@ -21,10 +22,15 @@ QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 
 def yearly_totals(clean_exact: DataFrame) -> DataFrame:
     """Per (series_id, year): exact total over all period codes and the number of codes."""
-    return clean_exact.groupBy("series_id", "year").agg(
-        F.sum("value_exact").alias("total_exact"),
-        F.count_distinct("period").alias("n_periods"),
-    )
+    # The cleaned table has one row for each period code.
+    return exact_sums(clean_exact, ["series_id", "year"], "value_exact", count="n_periods")
+
+
+def _largest(totals: DataFrame) -> DataFrame:
+    """Per series, the year with the largest total, the earliest on ties."""
+    ordered = totals.withColumn("order", decimal_order("total_exact"))
+    carry = [c for c in totals.columns if c != "series_id"]
+    return arg_max(ordered, ["series_id"], "order", "year", carry=carry).withColumn("value", F.col("total_exact").cast("double"))
 
 
 def best_year(clean_exact: DataFrame, periods: Sequence[str] | None = None) -> DataFrame:
@@ -33,23 +39,14 @@ def best_year(clean_exact: DataFrame, periods: Sequence[str] | None = None) -> D
     ``periods`` optionally restricts the period codes that count.
     """
     rows = clean_exact if periods is None else clean_exact.where(F.col("period").isin(list(periods)))
-    totals = rows.groupBy("series_id", "year").agg(
-        F.sum("value_exact").alias("total_exact"),
-        F.count_distinct("period").alias("n_periods"),
-    )
-    best = arg_max(totals, ["series_id"], "total_exact", "year", carry=["year", "total_exact", "n_periods"])
-    return best.select("series_id", "year", F.col("total_exact").cast("double").alias("value"), "n_periods")
+    return _largest(yearly_totals(rows)).select("series_id", "year", "value", "n_periods")
 
 
 def best_year_coerce(raw: DataFrame) -> DataFrame:
     """The lenient profile's best year: raw ids, every line summed, an all-missing
     year sums to 0, lines without id or year are discarded."""
     lines = coerce_lines_exact(spread(raw)).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
-    totals = lines.groupBy("series_id", "year").agg(
-        F.coalesce(F.sum("value_exact"), F.lit(0).cast("decimal(38,18)")).alias("total_exact")
-    )
-    best = arg_max(totals, ["series_id"], "total_exact", "year", carry=["year", "total_exact"])
-    return best.select("series_id", "year", F.col("total_exact").cast("double").alias("value"))
+    return _largest(exact_sums(lines, ["series_id", "year"], "value_exact")).select("series_id", "year", "value")
 
 
 def yearly_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsync.functions.text import blank_to_null, parse_decimal, parse_double, parse_integral, utrim
+from statsync.functions.text import blank_to_null, decimal_text, parse_integral, utrim
 from statsync.operators.partitioning import spread
 from statsync.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def trim_lines(raw: DataFrame) -> DataFrame:
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Raw lines under the clean rules, before any row is dropped.
 
-    Adds ``value_exact`` (exact decimal), ``value`` (double) and ``reason``: the first
+    Adds ``value_exact`` (the number's text), ``value`` (double) and ``reason``: the first
     field in (series_id, year, period, value) that is missing after the rules, or NULL.
     """
     src = raw.select(*LINE_ID, "series_id", "year", "period", "value", F.col("value").alias("raw_value"))
@@ -51,9 +51,8 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         blank_to_null("series_id").alias("series_id"),
         blank_to_null("period").alias("period"),
         parse_integral("year", trimmed=True).alias("year"),
-        parse_decimal("value", trimmed=True).alias("value_exact"),
-        parse_double("value", trimmed=True).alias("value"),
-    )
+        decimal_text("value", trimmed=True).alias("value_exact"),
+    ).withColumn("value", F.col("value_exact").try_cast("double"))
     reason = (
         F.when(F.col("series_id").isNull(), F.lit("series_id"))
         .when(F.col("year").isNull(), F.lit("year"))
@@ -69,7 +68,7 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 
 
 def clean_series_exact(raw: DataFrame) -> DataFrame:
-    """Clean-profile table with the exact decimal value kept as ``value_exact``.
+    """Clean-profile table with the text of each value kept as ``value_exact``, for exact sums.
 
     Lines failing the rules get a NULL ordering, which ``max_by`` ignores, so no filter
     sits below the aggregate: every trim and parse runs once per line, and groups made
@@ -95,7 +94,7 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
 
 
 def coerce_lines_exact(raw: DataFrame) -> DataFrame:
-    """The lenient profile with the exact decimal value: raw ids and periods, numeric
+    """The lenient profile with the text of each value: raw ids and periods, numeric
     year and value where the text (ignoring white space at both ends) is a plain
     decimal, nothing dropped."""
     src = raw.select(*LINE_ID, "series_id", "period", F.col("year").alias("_year"), F.col("value").alias("_value"))
@@ -103,9 +102,8 @@ def coerce_lines_exact(raw: DataFrame) -> DataFrame:
     return t.select(
         *LINE_ID, "series_id", "period",
         parse_integral("_year", trimmed=True).alias("year"),
-        parse_decimal("_value", trimmed=True).alias("value_exact"),
-        parse_double("_value", trimmed=True).alias("value"),
-    )
+        decimal_text("_value", trimmed=True).alias("value_exact"),
+    ).withColumn("value", F.col("value_exact").try_cast("double"))
 
 
 def coerce_lines(raw: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
 
+from statsync.functions.html import clean_href, href_values
 from statsync.plans import links as L
 from statsync.plans import mirror as M
 from statsync.plans.ingest import read_stage, run_mirror, stage
@@ -49,6 +51,20 @@ def python_hrefs(html: str) -> list[str]:
     return p.hrefs
 
 
+MARKUP = ['<a href="x&amp;y">', "<A HREF=z>", "<a class='q>' href='w'>", '<img alt="<a href=i>">', '<script>var a="<a href=s>";</script>', "<a href>", '<a href="">',
+          "<!-- <a href=c> -->", "text > \" ' ", "<a name=t>", "</a>", '<p title="a>b">', '<a\nhref = "n\nl" id=1>', "<a/href=slash>", "<abbr href=no>", "< a href=no>",
+          "<a data-href=no href=yes>", "<a href=one href=two>", "<style>a{}</style>", "<!doctype html>", "<a href=q\"r>"]
+
+
+def test_links_stand_only_where_a_tag_can_start(spark):
+    pick = random.Random(1)
+    pages = MARKUP + ["".join(pick.choices(MARKUP, k=pick.randint(2, 9))) for _ in range(1500)] + ["<a " * 20_000, "<!--" * 20_000, "<a href=x " + "b='>' " * 20_000 + ">"]
+    df = spark.createDataFrame(list(enumerate(pages)), "i int, html string")
+    found = {r.i: r.links for r in df.select("i", F.transform(href_values("html"), clean_href).alias("links")).collect()}
+    assert [found[i] for i in range(len(pages) - 3)] == [python_hrefs(page) for page in pages[:-3]]
+    assert [found[i] for i in range(len(pages) - 3, len(pages))] == [[], [], ["x"]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_links_match_python_parser(spark, data_root, folder):
     pages = spark.read.parquet(os.path.join(data_root, folder, "index_pages.parquet"))

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from statsync.functions.text import WHITESPACE_CHARS, clean_text, parse_decimal, parse_integral
+from statsync.functions.text import WHITESPACE_CHARS, clean_text, decimal_text, parse_integral
 from statsync.plans import best_year
 
 PIECES = ["", " ", "\t", " ", "　", "\n", "0", "7", "12", "2014", "-", "+", ".", ".0", ".5", "e1",
@@ -40,14 +40,14 @@ def test_trim_and_parse_agree_with_plain_python(spark):
     rng = random.Random(7)
     texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 4))) for _ in range(3000)] + [None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    rows = df.select("t", clean_text("t").alias("c"), parse_decimal("t").alias("d"),
+    rows = df.select("t", clean_text("t").alias("c"), decimal_text("t").alias("d"),
                      parse_integral("t").alias("i")).collect()
     for r in rows:
         assert r.c == python_trim(r.t), repr(r.t)
         want = python_decimal(r.t)
         assert (r.d is None) == (want is None), repr(r.t)
-        if want is not None and abs(want) < Decimal(10) ** 20:
-            assert r.d == want, repr(r.t)
+        if want is not None:
+            assert Decimal(r.d) == want, repr(r.t)
         assert r.i == python_integral(r.t), repr(r.t)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from statsync.functions.text import clean_text, parse_decimal, parse_integral
+from statsync.functions.text import clean_text, decimal_text, parse_integral
 from statsync.plans import series as S
 from statsync.plans.best_year import best_year, best_year_coerce, yearly_totals
 from tests.rows import SERIES_COLUMNS, series_rows
@@ -34,7 +34,7 @@ def test_trimming_twice_equals_once(spark, raw):
 def test_strict_numbers(spark):
     df = spark.createDataFrame([(t,) for t in ["12", "-29.4", "+3.0", "1,204.5", "1.5e1", "NaN", "-", "",
                                                " 7 ", "0x1p3", "1d", "2014.0", "2014.5", None]], "t string")
-    rows = df.select("t", parse_decimal("t").cast("double").alias("d"), parse_integral("t").alias("i")).collect()
+    rows = df.select("t", decimal_text("t").cast("double").alias("d"), parse_integral("t").alias("i")).collect()
     got = {r.t: (r.d, r.i) for r in rows}
     assert got["12"] == (12.0, 12)
     assert got["-29.4"] == (-29.4, None)
