@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statsync.functions import jsonfields as J
 from statsync.functions.text import utrim
 from statsync.operators.dedup import keep_last
+from statsync.session import new_work_dir
 from statsync.sources.tables import read_table
 
 REPORT_FIRST_YEAR = 2013
@@ -135,15 +136,9 @@ def write_population_records(spark: SparkSession, docs: DataFrame, out_dir: str)
 
 # -- jobs -------------------------------------------------------------------------
 
-def population_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing: whether the payload is valid and, if not, why."""
-    return landing_verdicts(_docs(spark, data_dir))
-
-
 def population_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of every accepted payload."""
-    recs = clean_records(parsed_documents(_docs(spark, data_dir)))
-    return recs.select("landing_id", "position", "nation_id", "nation", "year", "population")
+    """Typed records of every accepted payload, as loaded: written beside the quarantine of the others."""
+    return write_population_records(spark, _docs(spark, data_dir), new_work_dir(spark, "population"))
 
 
 def population_records_coerce(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from statsync.functions.text import blank_to_null, decimal_text, parse_integral, utrim
 from statsync.operators.partitioning import spread
+from statsync.session import new_work_dir, written_once
 from statsync.sources.tables import read_table
 
 SERIES_KEY = ["series_id", "year", "period"]
@@ -67,8 +68,8 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return typed_lines(raw).where(F.col("reason").isNull()).drop("reason", "raw_value")
 
 
-def clean_series_exact(raw: DataFrame) -> DataFrame:
-    """Clean-profile table with the text of each value kept as ``value_exact``, for exact sums.
+def _grouped_lines(raw: DataFrame) -> DataFrame:
+    """Per (series_id, year, period): the last valid line's value, and how many lines were read and dropped.
 
     Lines failing the rules get a NULL ordering, which ``max_by`` ignores, so no filter
     sits below the aggregate: every trim and parse runs once per line, and groups made
@@ -78,8 +79,16 @@ def clean_series_exact(raw: DataFrame) -> DataFrame:
     ok = F.col("reason").isNull()
     order = F.when(ok, F.struct(*[F.col(c) for c in LINE_ORDER]))
     last = F.max_by(F.struct("value_exact", "value"), order).alias("_last")
-    agg = t.groupBy(*SERIES_KEY).agg(last)
-    return agg.where(F.col("_last").isNotNull()).select(*SERIES_KEY, "_last.value_exact", "_last.value")
+    return t.groupBy(*SERIES_KEY).agg(last, F.count("*").alias("_read"), F.count_if(~ok).alias("_dropped"))
+
+
+def _kept(grouped: DataFrame) -> DataFrame:
+    return grouped.where(F.col("_last").isNotNull()).select(*SERIES_KEY, "_last.value_exact", "_last.value")
+
+
+def clean_series_exact(raw: DataFrame) -> DataFrame:
+    """Clean-profile table with the text of each value kept as ``value_exact``, for exact sums."""
+    return _kept(_grouped_lines(raw))
 
 
 def clean_series(raw: DataFrame) -> DataFrame:
@@ -126,18 +135,19 @@ def lines_possibly_matching(raw: DataFrame, **equal_after_trim: str) -> DataFram
     return raw if cond is None else raw.where(cond)
 
 
-def load_report(raw: DataFrame) -> DataFrame:
-    """Counts of lines read, dropped and kept by the clean profile (one row)."""
-    typed = typed_lines(raw).select(F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("dropped")).alias("part"))
-    kept = clean_series(raw).select(F.lit("kept").alias("part"))
-    both = typed.unionByName(kept)
-    return both.agg(
-        F.count_if(F.col("part") != "kept").alias("lines_read"),
-        F.count_if(F.col("part") == "dropped").alias("lines_dropped"),
-        F.count_if(F.col("part") == "kept").alias("rows_kept"),
+def _load_counts(grouped: DataFrame) -> DataFrame:
+    return grouped.agg(
+        F.coalesce(F.sum("_read"), F.lit(0)).alias("lines_read"),
+        F.coalesce(F.sum("_dropped"), F.lit(0)).alias("lines_dropped"),
+        F.count_if(F.col("_last").isNotNull()).alias("rows_kept"),
     )
 
 
+def load_report(raw: DataFrame) -> DataFrame:
+    """Counts of lines read, dropped and kept by the clean profile (one row). Each line is parsed once."""
+    return _load_counts(_grouped_lines(raw))
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_obs")
 
@@ -148,8 +158,10 @@ def series_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned series table, one row per (series_id, year, period)."""
-    return clean_series(_series(spark, data_dir))
+    """The cleaned series table, one row per (series_id, year, period), as loaded: written beside its quarantine and counts."""
+    out_dir = new_work_dir(spark, "series")
+    write_clean_series(spark, _series(spark, data_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/series")
 
 
 def series_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,18 +180,16 @@ def series_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_series(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict:
-    """Write the cleaned table, the quarantine and the line counts under ``out_dir``
+    """Write the cleaned table (``series``), the quarantine and the line counts under ``out_dir``
     (a folder that does not exist yet).
 
     Returns the counts (read, dropped, kept), also written as ``counts``.
     """
-    clean = clean_series(raw)
-    clean.write.parquet(f"{out_dir}/series")
+    grouped = written_once(_grouped_lines(raw), "series-lines")
+    _kept(grouped).select(*SERIES_KEY, "value").write.parquet(f"{out_dir}/series")
     quarantined_lines(raw).write.parquet(f"{out_dir}/quarantine")
-    counts = load_report(raw)
-    counts.write.parquet(f"{out_dir}/counts")
-    row = spark.read.parquet(f"{out_dir}/counts").first()
-    return row.asDict()
+    _load_counts(grouped).write.parquet(f"{out_dir}/counts")
+    return spark.read.parquet(f"{out_dir}/counts").first().asDict()
 
 
 def series_revision_history(raw: DataFrame) -> DataFrame:
@@ -224,4 +234,4 @@ def coverage(clean: DataFrame) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage(series_load_clean(spark, data_dir))
+    return coverage(clean_series(_series(spark, data_dir)))

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from statsync.functions.text import clean_text, utrim
 from statsync.operators.dedup import keep_last
 from statsync.plans.best_year import best_year
-from statsync.plans.ingest import mirror_recorded, read_stage
+from statsync.plans.ingest import mirror_recorded, store_of_run
 from statsync.plans.mirror import parent_prefix
 from statsync.plans.series import clean_series_exact, quarantined_lines
 from statsync.session import new_work_dir
+from statsync.sources.tables import read_table
 from statsync.sources.delimited import number_lines, read_delimited
 
 SERIES_FIELDS = ["series_id", "year", "period", "value", "footnote_codes"]
@@ -121,12 +122,13 @@ def mirror_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the listed directories, then report the best year of each series in the files that the store now holds."""
     work = new_work_dir(spark, "mirror_then_report")
     mirror_recorded(spark, data_dir, f"{work}/mirror")
-    return report_best_years(spark, read_stage(spark, f"{work}/mirror/store"), f"{work}/reports")
+    store = store_of_run(spark, f"{work}/mirror", read_table(spark, data_dir, "stored_objects"))
+    return report_best_years(spark, store, f"{work}/reports")
 
 
 def best_year_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-year report of the mirrored files with the names of each series' sector and measure."""
     work = new_work_dir(spark, "best_year_labelled")
     mirror_recorded(spark, data_dir, f"{work}/mirror")
-    store = read_stage(spark, f"{work}/mirror/store")
+    store = store_of_run(spark, f"{work}/mirror", read_table(spark, data_dir, "stored_objects"))
     return label_series(spark, report_best_years(spark, store, f"{work}/reports"), store, f"{work}/reports")

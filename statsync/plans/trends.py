@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from statsync.plans.best_year import yearly_totals
-from statsync.plans.series import _series, clean_series, clean_series_exact, series_load_clean
+from statsync.plans.series import _series, clean_series, clean_series_exact
+from statsync.session import written_once
 
 
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def value_outliers(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def series_value_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Observations far from their series' usual level for the same period code."""
-    return value_outliers(clean_series(_series(spark, data_dir)), threshold)
+    return value_outliers(written_once(clean_series(_series(spark, data_dir)), "clean-series"), threshold)
 
 
 def year_over_year(clean: DataFrame) -> DataFrame:
@@ -94,4 +95,4 @@ def year_over_year(clean: DataFrame) -> DataFrame:
 
 def series_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned observation with its change against the same period of the year before."""
-    return year_over_year(series_load_clean(spark, data_dir))
+    return year_over_year(clean_series(_series(spark, data_dir)))

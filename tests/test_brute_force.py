@@ -10,6 +10,7 @@ from urllib.parse import urljoin
 import numpy as np
 import pytest
 
+from statsync.plans import ingest as I
 from statsync.plans import links as L
 from statsync.plans import mirror as M
 from statsync.plans import monitoring, reports, series, trends
@@ -147,7 +148,7 @@ def test_mirror_actions_match_python(spark, data_root, folder):
             for key in stored:
                 if key.startswith(prefix) and "/" not in key[len(prefix):] and key not in winners:
                     expected[(url, key)] = "deleted"
-    got = {(r.directory, r.key): r.action for r in M.directory_mirror(spark, d).collect()}
+    got = {(r.directory, r.key): r.action for r in I.directory_mirror(spark, d).collect()}
     assert got == expected
 
 
@@ -278,7 +279,7 @@ def test_unfetchable_and_summary_match_python(spark, data_root, folder):
     assert got == expected
 
     actions = defaultdict(Counter)
-    for r in M.directory_mirror(spark, d).collect():
+    for r in I.directory_mirror(spark, d).collect():
         actions[r.directory][r.action] += 1
     dirs = {x[0] for x in links}
     want = {u: (actions[u]["new"], actions[u]["updated"], actions[u]["unchanged"], actions[u]["deleted"],

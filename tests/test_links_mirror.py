@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from statsync.functions.html import clean_href, href_values
 from statsync.plans import links as L
 from statsync.plans import mirror as M
-from statsync.plans.ingest import read_stage, run_mirror, stage
+from statsync.plans.ingest import read_stage, run_mirror, stage, store_of_run
 from statsync.sources.objects import read_store
 
 BASE = "https://files.example.org/pub/ts/pr/"
@@ -140,13 +140,14 @@ def test_mirror_job_writes_a_new_state(spark, tmp_dir):
     fetched = remote.select("url", "status", "content")
     first = {r.key: r.action for r in run_mirror(spark, pages, stored, f"{tmp_dir}/run1", fetched=fetched).collect()}
     assert first["pr/pr.class"] == "new"
-    state_df = read_stage(spark, f"{tmp_dir}/run1/store")
+    state_df = store_of_run(spark, f"{tmp_dir}/run1", stored)
+    assert {r.key for r in read_stage(spark, f"{tmp_dir}/run1/written").collect()} == {k for k, action in first.items() if action in ("new", "updated")}
     state = {r.key: bytes(r.content) for r in state_df.collect()}
     assert state["pr/pr.class"] == b"c1" and state["pr/pr.series"] == b"s2" and state["pr/pr.empty"] == b""
     assert "pr/pr.old" not in state and "pr/.lock" not in state
     assert state["population.json"] == b"{}" and state["other/x"] == b"x"
     second = {r.action for r in run_mirror(spark, pages, state_df, f"{tmp_dir}/run2", fetched=fetched).collect()}
-    assert second == {"unchanged"}
+    assert second == {"unchanged"} and read_stage(spark, f"{tmp_dir}/run2/written").isEmpty()
     audit = read_stage(spark, f"{tmp_dir}/run1/audit").union(read_stage(spark, f"{tmp_dir}/run2/audit"))
     assert audit.count() == len(first) + 4
     times = {r.key: r.last_modified for r in state_df.collect()}

@@ -57,7 +57,7 @@ def python_labels(store: dict, series: str) -> tuple:
 def test_mirrored_files_reach_the_reports(spark, data_root, tmp_dir, folder):
     data = os.path.join(data_root, folder)
     ingest.mirror_recorded(spark, data, f"{tmp_dir}/mirror")
-    stored = ingest.read_stage(spark, f"{tmp_dir}/mirror/store")
+    stored = ingest.store_of_run(spark, f"{tmp_dir}/mirror", spark.read.parquet(f"{data}/stored_objects.parquet"))
     store = {r.key: bytes(r.content) for r in stored.collect()}
     expected = python_best_years(store)
     report = series_files.report_best_years(spark, stored, f"{tmp_dir}/reports")
