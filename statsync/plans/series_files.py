@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from statsync.functions.text import clean_text, utrim
 from statsync.operators.dedup import keep_last
-from statsync.plans.best_year import best_year
+from statsync.plans.best_year import best_year, yearly_totals
 from statsync.plans.ingest import mirror_recorded, store_of_run
 from statsync.plans.mirror import parent_prefix
 from statsync.plans.series import clean_series_exact, quarantined_lines
-from statsync.session import new_work_dir
+from statsync.session import new_work_dir, written_once
 from statsync.sources.tables import read_table
 from statsync.sources.delimited import number_lines, read_delimited
 
@@ -118,6 +118,41 @@ def label_series(spark: SparkSession, report: DataFrame, store: DataFrame, out_d
     return spark.read.parquet(f"{out_dir}/labelled")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join in which a missing key matches a missing key; the keys are those of ``left``."""
+    renamed = right.select(*[F.col(k).alias(f"right {k}") if k in keys else F.col(k) for k in right.columns])
+    return left.join(renamed, [F.col(k).eqNullSafe(F.col(f"right {k}")) for k in keys], "left").drop(*[f"right {k}" for k in keys])
+
+
+def growth_by_label(totals: DataFrame) -> DataFrame:
+    """Mean yearly total of the series of each sector and measure, and its change against the year before.
+
+    ``totals`` has series_id, sector_name, measure_text, year and total. Series without a label form groups of
+    their own. ``pct_change`` has the sign of the change and is null where the earlier mean is missing or 0.
+    """
+    labels = ["sector_name", "measure_text", "year"]
+    means = written_once(totals.groupBy(*labels).agg(F.count("*").alias("n_series"), F.avg("total").alias("mean_total")), "means")
+    earlier = means.select("sector_name", "measure_text", (F.col("year") + 1).alias("year"), F.col("mean_total").alias("previous_mean"))
+    change = 100 * (F.col("mean_total") - F.col("previous_mean")) / F.nullif(F.abs("previous_mean"), F.lit(0.0))
+    return join_null_safe(means, earlier, labels).select(*labels, "n_series", "mean_total", "previous_mean", change.alias("pct_change"))
+
+
+def report_growth(spark: SparkSession, store: DataFrame, out_dir: str) -> DataFrame:
+    """Yearly growth by sector and measure of the series in a store; writes ``growth`` beside what the other reports write."""
+    report_best_years(spark, store, out_dir)
+    totals = yearly_totals(spark.read.parquet(f"{out_dir}/series"))
+    totals = totals.select("series_id", "year", F.col("total_exact").cast("double").alias("total"))
+    growth_by_label(label_series(spark, totals, store, out_dir)).write.parquet(f"{out_dir}/growth")
+    return spark.read.parquet(f"{out_dir}/growth")
+
+
+def sector_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the listed directories, then report how the series of each sector and measure grow from year to year."""
+    work = new_work_dir(spark, "sector_growth_report")
+    mirror_recorded(spark, data_dir, f"{work}/mirror")
+    return report_growth(spark, store_of_run(spark, f"{work}/mirror", read_table(spark, data_dir, "stored_objects")), f"{work}/reports")
+
+
 def mirror_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the listed directories, then report the best year of each series in the files that the store now holds."""
     work = new_work_dir(spark, "mirror_then_report")

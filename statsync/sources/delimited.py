@@ -2,9 +2,8 @@
 
 Every field is read as text so one bad token never changes a column's type; cleaning
 and typing happen later. Spark's CSV reader has no row index, so each line gets an
-ordinal from its split's byte offset and its position inside the split, and a line
-number from that ordinal per file. Series files are modest in size and many, so the
-per-file numbering parallelises across files.
+ordinal from its split's byte offset and its position inside the split. Line numbers come from
+the number of lines in the splits before, so a huge file is numbered by as many tasks as read it.
 """
 
 from __future__ import annotations
@@ -41,5 +40,9 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", glob: str |
 def number_lines(lines: DataFrame, file_col: str = "_file", ordinal_col: str = "_ordinal") -> DataFrame:
     """1-based line numbers per file counting the header as line 1, so the first data
     line is 2."""
-    w = Window.partitionBy(file_col).orderBy(ordinal_col)
-    return lines.withColumn("line_no", (F.row_number().over(w) + 1).cast("bigint"))
+    split, row = F.col(f"{ordinal_col}.block").alias("_split"), F.col(f"{ordinal_col}.row")
+    splits = lines.groupBy(file_col, split).agg(F.min(row).alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy(file_col).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(file_col, "_split", (F.col("_first") - F.coalesce(F.sum("_lines").over(before), F.lit(0))).alias("_start"))
+    numbered = lines.withColumn("_split", split).join(starts, [file_col, "_split"])
+    return numbered.withColumn("line_no", row - F.col("_start") + 2).select(*lines.columns, "line_no")

@@ -41,6 +41,21 @@ def test_series_file_lines_keep_order(spark, tmp_dir):
     assert [(r.series_id, r.year, r.value) for r in best] == [("PRS30006032", 2013, 2.5)]
 
 
+def test_lines_of_a_file_in_many_splits(spark, tmp_dir):
+    for name, n in (("a.obs.0.current", 5000), ("b.obs.0.current", 700)):
+        with open(os.path.join(tmp_dir, name), "w") as f:
+            f.write(HEADER + "".join(f"S\t2013\tQ01\t{k}\t\n" for k in range(2, n + 2)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = series_lines_from_files(spark, tmp_dir)
+        assert lines.rdd.getNumPartitions() > 1
+        rows = lines.select("file_key", "line_no", "value").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 5700 and all(str(r.line_no) == r.value for r in rows)
+
+
 def test_json_payload_folder(spark, tmp_dir):
     os.makedirs(os.path.join(tmp_dir, "v1"))
     with open(os.path.join(tmp_dir, "v1", "population.json"), "w") as f:

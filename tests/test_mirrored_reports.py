@@ -26,7 +26,7 @@ def python_lines(store: dict, suffix: str, columns: list[str]):
                 yield key, n, [fields[c].strip(SPACE) or None for c in columns]
 
 
-def python_best_years(store: dict) -> dict:
+def python_totals(store: dict) -> dict:
     last = {}
     for _, _, (series, year, period, value) in python_lines(store, *series_files.OBSERVATIONS):
         if series and period and re.fullmatch(r"[+-]?[0-9]+(\.0+)?", year or "") and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value or ""):
@@ -34,8 +34,12 @@ def python_best_years(store: dict) -> dict:
     totals = defaultdict(Decimal)
     for (series, year, _), value in last.items():
         totals[series, year] += value
-    best = {}
-    for (series, year), total in sorted(totals.items()):
+    return totals
+
+
+def python_best_years(store: dict) -> dict:
+    best: dict = {}
+    for (series, year), total in sorted(python_totals(store).items()):
         if series not in best or total > best[series][1]:
             best[series] = (year, total)
     return {series: (year, float(total)) for series, (year, total) in best.items()}
@@ -67,6 +71,26 @@ def test_mirrored_files_reach_the_reports(spark, data_root, tmp_dir, folder):
     assert {r.series_id: (r.sector_name, r.measure_text) for r in labelled} == {s: python_labels(store, s) for s in expected}
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_growth_by_sector_and_measure(spark, data_root, tmp_dir, folder):
+    data = os.path.join(data_root, folder)
+    ingest.mirror_recorded(spark, data, f"{tmp_dir}/mirror")
+    stored = ingest.store_of_run(spark, f"{tmp_dir}/mirror", spark.read.parquet(f"{data}/stored_objects.parquet"))
+    store = {r.key: bytes(r.content) for r in stored.where("key like '%.obs.%' or key like '%.catalog' or key like '%.codes.%'").collect()}
+    groups, totals = defaultdict(list), python_totals(store)
+    labels = {series: python_labels(store, series) for series in {series for series, _ in totals}}
+    for (series, year), total in totals.items():
+        groups[*labels[series], year].append(float(total))
+    means = {key: sum(values) / len(values) for key, values in groups.items()}
+    rows = series_files.report_growth(spark, stored, f"{tmp_dir}/reports").collect()
+    assert {(r.sector_name, r.measure_text, r.year): r.n_series for r in rows} == {key: len(values) for key, values in groups.items()} and len(rows) == len(groups)
+    for r in rows:
+        before = means.get((r.sector_name, r.measure_text, r.year - 1))
+        assert r.mean_total == pytest.approx(means[r.sector_name, r.measure_text, r.year])
+        assert r.previous_mean == (None if before is None else pytest.approx(before))
+        assert r.pct_change == (pytest.approx(100 * (r.mean_total - before) / abs(before), abs=1e-6) if before else None)
+
+
 def test_file_forms(spark, tmp_dir):
     # Made-up files: padded upper-case header, CRLF, blank lines, short lines, a revision further down.
     files = {
