@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 import re
 import zlib
 
@@ -141,6 +142,39 @@ def test_evenly_edited_test_items_are_found(spark, every):
     assert {(r.doc_id, leak.item) for r in found.collect() for leak in r.leaks} == {(i, i) for i, _ in items}
 
 
+def _alignment(item: list[str], text: list[str]) -> float:
+    """Smith-Waterman score: 1 for an equal word, -0.5 for a changed, missing or added one."""
+    above, best = [0.0] * (len(text) + 1), 0.0
+    for word in item:
+        row = [0.0]
+        for k, other in enumerate(text):
+            row.append(max(0.0, above[k] + (1 if word == other else -0.5), above[k + 1] - 0.5, row[k] - 0.5))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_leaks_are_those_of_a_full_alignment(spark):
+    # Items made up for this test. Every item holds the same common words; copies have words changed, left out or added.
+    items = [(i, " ".join(f"of the {word}" if k % 4 == 0 else word for k, word in enumerate(prose(700 + i, 8 + 3 * i).split(" ")))) for i in range(12)]
+    texts = []
+    for i in range(60):
+        pick, words = random.Random(i), items[i % 12][1].split(" ")
+        for _ in range(i // 4):
+            k = pick.randrange(len(words))
+            words[k:k + 1] = pick.choice([[f"new{i}"], [], [words[k], f"more{i}"]])
+            words = words or ["of"]
+        texts.append((i, f"{'of the ' * 20}{prose(800 + i, 30)} {' '.join(words)} {prose(900 + i, 30)}"))
+    expected = {}
+    for key, text in texts:
+        for item, asked in items:
+            score = _alignment(asked.split(" "), text.split(" "))
+            if score >= max(0.5 * len(asked.split(" ")), 3):
+                expected[key, item] = score / len(asked.split(" "))
+    found = decontamination.find_leaks(spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, leak.item): leak.score for r in found.collect() for leak in r.leaks} == pytest.approx(expected)
+    assert 30 < len(expected) < 100
+
+
 def test_pieces_restore_the_text_and_come_best_first(docs):
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.encode_texts(docs, vocabulary)
