@@ -26,11 +26,11 @@ def yearly_totals(clean_exact: DataFrame) -> DataFrame:
     return exact_sums(clean_exact, ["series_id", "year"], "value_exact", count="n_periods")
 
 
-def _largest(totals: DataFrame) -> DataFrame:
-    """Per series, the year with the largest total, the earliest on ties."""
+def largest(totals: DataFrame, group: Sequence[str] = ("series_id",)) -> DataFrame:
+    """Per series, or other group, the year with the largest total, the earliest on ties."""
     ordered = totals.withColumn("order", decimal_order("total_exact"))
-    carry = [c for c in totals.columns if c != "series_id"]
-    return arg_max(ordered, ["series_id"], "order", "year", carry=carry).withColumn("value", F.col("total_exact").cast("double"))
+    carry = [c for c in totals.columns if c not in group]
+    return arg_max(ordered, group, "order", "year", carry=carry).withColumn("value", F.col("total_exact").cast("double"))
 
 
 def best_year(clean_exact: DataFrame, periods: Sequence[str] | None = None) -> DataFrame:
@@ -39,14 +39,14 @@ def best_year(clean_exact: DataFrame, periods: Sequence[str] | None = None) -> D
     ``periods`` optionally restricts the period codes that count.
     """
     rows = clean_exact if periods is None else clean_exact.where(F.col("period").isin(list(periods)))
-    return _largest(yearly_totals(rows)).select("series_id", "year", "value", "n_periods")
+    return largest(yearly_totals(rows)).select("series_id", "year", "value", "n_periods")
 
 
 def best_year_coerce(raw: DataFrame) -> DataFrame:
     """The lenient profile's best year: raw ids, every line summed, an all-missing
     year sums to 0, lines without id or year are discarded."""
     lines = coerce_lines_exact(spread(raw)).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
-    return _largest(exact_sums(lines, ["series_id", "year"], "value_exact")).select("series_id", "year", "value")
+    return largest(exact_sums(lines, ["series_id", "year"], "value_exact")).select("series_id", "year", "value")
 
 
 def yearly_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:

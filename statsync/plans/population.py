@@ -34,10 +34,11 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
     ``data`` holds one struct per record with the raw (VARIANT) value of each
     normalised field; ``usable`` is true for status 200 with an array under ``data``;
     ``clean_ok`` also requires every record's year and population to be a number or a
-    plain decimal text. Everything is computed inside the document's own row.
+    plain decimal text. ``is_json`` tells whether the body could be parsed. Everything is
+    computed inside the document's own row.
     """
     p = docs.select("landing_id", "key", "landed_at", "http_status", J.parse("body").alias("doc"))
-    p = p.select("landing_id", "key", "landed_at", "http_status",
+    p = p.select("landing_id", "key", "landed_at", "http_status", F.col("doc").isNotNull().alias("is_json"),
                  F.transform(J.data_array("doc"), lambda r: J.fields_of(J.as_object(r), RECORD_FIELDS)).alias("data"))
     junk = F.exists("data", lambda r: J.is_junk_number(r["year"]) | J.is_junk_number(r["population"]))
     usable = (F.col("http_status") == 200) & F.col("data").isNotNull()
@@ -55,6 +56,17 @@ def landing_verdicts(docs: DataFrame) -> DataFrame:
     return p.select("landing_id", "key", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
+def rejected_documents(parsed: DataFrame) -> DataFrame:
+    """Documents without accepted records, with the first failed check: 'status', 'not_json', 'no_data' or 'junk_value'."""
+    reason = (
+        F.when(F.col("http_status") != 200, F.lit("status"))
+        .when(~F.col("is_json"), F.lit("not_json"))
+        .when(F.col("data").isNull(), F.lit("no_data"))
+        .when(~F.col("clean_ok"), F.lit("junk_value"))
+    )
+    return parsed.select("landing_id", "key", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def _records(parsed: DataFrame) -> DataFrame:
     """One row per record: (landing_id, landed_at, position, f) with ``f`` the struct of
     raw field values."""
@@ -127,10 +139,7 @@ def write_population_records(spark: SparkSession, docs: DataFrame, out_dir: str)
     parsed = parsed_documents(docs)
     clean_records(parsed).select("landing_id", "position", "nation_id", "nation", "year", "population") \
         .write.parquet(f"{out_dir}/records")
-    verdicts = landing_verdicts(docs).join(parsed.select("landing_id", "clean_ok"), "landing_id")
-    reason = F.coalesce(F.col("reason"), F.when(~F.col("clean_ok"), F.lit("junk_value")))
-    verdicts.select("landing_id", "key", reason.alias("reason")).where(F.col("reason").isNotNull()) \
-        .write.parquet(f"{out_dir}/quarantine")
+    rejected_documents(parsed).write.parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/records")
 
 

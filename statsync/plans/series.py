@@ -11,6 +11,8 @@ Two preparation profiles exist:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,16 @@ def trim_lines(raw: DataFrame) -> DataFrame:
     return t.select(*LINE_ID, *[blank_to_null(c).alias(c) for c in TEXT_FIELDS])
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines under the clean rules, before any row is dropped.
+def typed_lines(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Raw lines under the clean rules, before any row is dropped; ``carry`` names columns passed on as they are.
 
     Adds ``value_exact`` (the number's text), ``value`` (double) and ``reason``: the first
     field in (series_id, year, period, value) that is missing after the rules, or NULL.
     """
-    src = raw.select(*LINE_ID, "series_id", "year", "period", "value", F.col("value").alias("raw_value"))
+    src = raw.select(*LINE_ID, "series_id", "year", "period", "value", F.col("value").alias("raw_value"), *carry)
     t = _trimmed(src, ["series_id", "year", "period", "value"])
     t = t.select(
-        *LINE_ID, "raw_value",
+        *LINE_ID, "raw_value", *carry,
         blank_to_null("series_id").alias("series_id"),
         blank_to_null("period").alias("period"),
         parse_integral("year", trimmed=True).alias("year"),
@@ -68,27 +70,27 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return typed_lines(raw).where(F.col("reason").isNull()).drop("reason", "raw_value")
 
 
-def _grouped_lines(raw: DataFrame) -> DataFrame:
+def _grouped_lines(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per (series_id, year, period): the last valid line's value, and how many lines were read and dropped.
 
     Lines failing the rules get a NULL ordering, which ``max_by`` ignores, so no filter
     sits below the aggregate: every trim and parse runs once per line, and groups made
     only of failing lines are dropped on the aggregate's (small) output.
     """
-    t = typed_lines(spread(raw))
+    t = typed_lines(spread(raw), carry)
     ok = F.col("reason").isNull()
     order = F.when(ok, F.struct(*[F.col(c) for c in LINE_ORDER]))
-    last = F.max_by(F.struct("value_exact", "value"), order).alias("_last")
+    last = F.max_by(F.struct("value_exact", "value", *carry), order).alias("_last")
     return t.groupBy(*SERIES_KEY).agg(last, F.count("*").alias("_read"), F.count_if(~ok).alias("_dropped"))
 
 
 def _kept(grouped: DataFrame) -> DataFrame:
-    return grouped.where(F.col("_last").isNotNull()).select(*SERIES_KEY, "_last.value_exact", "_last.value")
+    return grouped.where(F.col("_last").isNotNull()).select(*SERIES_KEY, "_last.*")
 
 
-def clean_series_exact(raw: DataFrame) -> DataFrame:
-    """Clean-profile table with the text of each value kept as ``value_exact``, for exact sums."""
-    return _kept(_grouped_lines(raw))
+def clean_series_exact(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Clean-profile table with the text of each value kept as ``value_exact``, for exact sums, and the raw fields ``carry``."""
+    return _kept(_grouped_lines(raw, carry))
 
 
 def clean_series(raw: DataFrame) -> DataFrame:

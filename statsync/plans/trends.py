@@ -1,12 +1,12 @@
-"""Trend fits, forecasts and outliers over the cleaned series."""
+"""Trend fits, forecasts, outliers and seasonal adjustment of the cleaned series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from statsync.plans.best_year import yearly_totals
+from statsync.plans.best_year import QUARTERS, yearly_totals
 from statsync.plans.series import _series, clean_series, clean_series_exact
 from statsync.session import written_once
 
@@ -96,3 +96,33 @@ def year_over_year(clean: DataFrame) -> DataFrame:
 def series_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned observation with its change against the same period of the year before."""
     return year_over_year(clean_series(_series(spark, data_dir)))
+
+
+def seasonal_adjustment(clean: DataFrame) -> DataFrame:
+    """Quarterly values with their trend, the recurring share of their quarter, and what is left without it.
+
+    ``trend`` is the centred moving average over a year, null where one of the five quarters around is missing.
+    ``seasonal`` is the quarter's mean distance from the trend, less the mean of all four; it is null
+    in series where a quarter never has a trend. A series is sorted once, and has at most four rows a year.
+    """
+    quarter = F.col("year").cast("decimal(20,0)") * 4 + F.substring("period", 3, 1).cast("int")
+    rows = clean.where(F.col("period").isin(*QUARTERS)).withColumn("quarter", quarter)
+    series = Window.partitionBy("series_id")
+    in_order = series.orderBy("quarter")
+
+    def value(k: int) -> Column:
+        return F.lag("value", k).over(in_order)
+
+    # Quarters don't repeat, so these five are neighbours if the outer two lie four apart.
+    whole = F.lag("quarter", -2).over(in_order) - F.lag("quarter", 2).over(in_order) == 4
+    rows = rows.withColumn("trend", F.when(whole, (value(2) + 2 * value(1) + 2 * F.col("value") + 2 * value(-1) + value(-2)) / 8))
+    factors = [F.avg(F.when(F.col("period") == q, F.col("value") - F.col("trend"))).over(series).alias(q) for q in QUARTERS]
+    rows = rows.select("series_id", "year", "period", "value", "trend", *factors)
+    own = F.coalesce(*[F.when(F.col("period") == q, F.col(q)) for q in QUARTERS])
+    rows = rows.withColumn("seasonal", own - sum(F.col(q) for q in QUARTERS) / 4)
+    return rows.select("series_id", "year", "period", "value", "trend", "seasonal", (F.col("value") - F.col("seasonal")).alias("adjusted"))
+
+
+def series_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly series without their seasonal pattern, so that neighbouring quarters can be compared."""
+    return seasonal_adjustment(clean_series(_series(spark, data_dir)))

@@ -53,7 +53,8 @@ def rows_of(df: pd.DataFrame, columns) -> list:
 
 
 def spark_rows(sdf) -> tuple[list, list]:
-    pdf = sdf.toPandas()
+    # Whole numbers stay exact beside missing ones.
+    pdf = sdf.toArrow().to_pandas(integer_object_nulls=True)
     return list(sdf.columns), rows_of(pdf, sdf.columns)
 
 
