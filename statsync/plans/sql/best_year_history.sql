@@ -13,7 +13,7 @@ WITH lines AS (
   SELECT series_id, moment, year, period, value_exact FROM moments JOIN lines USING (series_id) WHERE published_at <= moment
   QUALIFY row_number() OVER (PARTITION BY series_id, moment, year, period ORDER BY published_at DESC, file_key DESC, line_no DESC) = 1
 ), best AS (
-  SELECT series_id, moment, year, sum(value_exact) AS total FROM kept GROUP BY ALL
+  SELECT * FROM (SELECT series_id, moment, year, sum(value_exact) AS total FROM kept GROUP BY series_id, moment, year) t
   QUALIFY row_number() OVER (PARTITION BY series_id, moment ORDER BY total DESC, year) = 1
 ), changes AS (
   SELECT * FROM best WINDOW w AS (PARTITION BY series_id ORDER BY moment)
