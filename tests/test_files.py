@@ -85,3 +85,13 @@ def test_fetched_bodies_are_passed_on_before_they_pile_up(tmp_dir):
     frames = list(_fetcher({}, 1.0, True, held_bytes=10)(iter([urls])))
     assert [list(map(len, frame["content"].dropna())) for frame in frames] == [[5, 0, 7], [20], [1]]
     assert [status for frame in frames for status in frame["status"]] == [200] * 5 + [404]
+
+
+
+
+def test_fetched_bodies_are_passed_on_early(tmp_dir):
+    for k in range(12):
+        with open(f"{tmp_dir}/{k}", "wb") as f:
+            f.write(bytes(1 << 20))
+    frames = list(_fetcher({}, 1.0, True)(iter([pd.DataFrame({"url": [f"file://{tmp_dir}/{k}" for k in range(12)]})])))
+    assert sum(map(len, frames)) == 12 and max(map(len, frames)) <= 4
