@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statsync.functions.text import utrim
 from statsync.plans.series import SERIES_KEY, TEXT_FIELDS, _series, clean_series_exact
 from statsync.session import new_work_dir, written_once
+from statsync.sinks.objects import join_parts
 from statsync.sources.delimited import number_lines
 
 
@@ -15,8 +16,8 @@ def write_series_file(raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the cleaned series as the one text file in ``<out_dir>/file``, ordered by key, and return its numbered lines as read back.
 
     Values and footnotes are written as they were published, without white space around them. Rows with a tab or a line
-    break inside a field can't be written; they go to ``<out_dir>/quarantine``. One file has one writer: that task sorts
-    the finished lines, on disk where they exceed its memory.
+    break inside a field can't be written; they go to ``<out_dir>/quarantine``. Many tasks sort a range of keys each, into
+    ``<out_dir>/parts``. One file has one writer, which only copies these parts one after another.
     """
     spark = raw.sparkSession
     kept = clean_series_exact(raw, carry=["footnote_codes"]).select(
@@ -28,7 +29,8 @@ def write_series_file(raw: DataFrame, out_dir: str) -> DataFrame:
     header = spark.range(1).select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in SERIES_KEY], F.lit("\t".join(TEXT_FIELDS)).alias("line"))
     # The header has no key, and nulls come first.
     lines = rows.where("not broken").select(*SERIES_KEY, "line").unionByName(header)
-    lines.repartition(1).sortWithinPartitions(*SERIES_KEY).select("line").write.option("lineSep", "\n").text(f"{out_dir}/file")
+    lines.orderBy(*SERIES_KEY).select("line").write.option("lineSep", "\n").option("compression", "none").text(f"{out_dir}/parts")
+    join_parts(spark, f"{out_dir}/parts", f"{out_dir}/file")
     return read_lines(spark, f"{out_dir}/file")
 
 

@@ -13,6 +13,7 @@ from statsync.plans import population as P
 from statsync.plans.best_year import best_year
 from statsync.plans.series import clean_series_exact
 from statsync.plans.series_files import series_lines_from_files
+from statsync.sinks.objects import join_parts
 from statsync.sources.fetch import _fetcher
 from statsync.sources.json_docs import read_json_documents
 
@@ -88,6 +89,13 @@ def test_fetched_bodies_are_passed_on_before_they_pile_up(tmp_dir):
 
 
 
+def test_parts_are_joined_in_their_order(spark, tmp_dir):
+    spark.range(0, 1000, numPartitions=12).selectExpr("cast(id as string)").write.text(f"{tmp_dir}/parts")
+    join_parts(spark, f"{tmp_dir}/parts", f"{tmp_dir}/file")
+    assert os.listdir(f"{tmp_dir}/file") == ["part-00000"]
+    with open(f"{tmp_dir}/file/part-00000") as f:
+        assert f.read() == "".join(f"{k}\n" for k in range(1000))
+
 
 def test_fetched_bodies_are_passed_on_early(tmp_dir):
     for k in range(12):
