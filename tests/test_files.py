@@ -14,6 +14,7 @@ from statsync.plans.best_year import best_year
 from statsync.plans.series import clean_series_exact
 from statsync.plans.series_files import series_lines_from_files
 from statsync.sinks.objects import join_parts
+from statsync.sources import tables
 from statsync.sources.fetch import _fetcher
 from statsync.sources.json_docs import read_json_documents
 
@@ -88,6 +89,16 @@ def test_fetched_bodies_are_passed_on_before_they_pile_up(tmp_dir):
     assert [status for frame in frames for status in frame["status"]] == [200] * 5 + [404]
 
 
+def test_large_tables_are_read_in_small_tasks(spark, tmp_dir, monkeypatch):
+    spark.range(0, 40_000, numPartitions=20).write.parquet(f"{tmp_dir}/lines.parquet")
+    before = spark.conf.getAll
+    monkeypatch.setattr(tables, "TASK_BYTES", 20_000)
+    lines = tables.read_in_small_tasks(spark, tmp_dir, "lines")
+    assert lines.rdd.getNumPartitions() >= 20 > tables.read_table(spark, tmp_dir, "lines").rdd.getNumPartitions()
+    # The reader's smaller splits stay its own, and its rows can be joined with those of other tables.
+    assert spark.conf.getAll == before
+    assert lines.join(spark.range(39_990, 50_000), "id").count() == 10
+
 
 def test_parts_are_joined_in_their_order(spark, tmp_dir):
     spark.range(0, 1000, numPartitions=12).selectExpr("cast(id as string)").write.text(f"{tmp_dir}/parts")
