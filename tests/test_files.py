@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from statsync.operators.cleaning import drop_columns, normalise_columns, trim_strings
 from statsync.plans import population as P
@@ -100,6 +101,17 @@ def test_large_tables_are_read_in_small_tasks(spark, tmp_dir, monkeypatch):
     assert lines.join(spark.range(39_990, 50_000), "id").count() == 10
 
 
+def test_rows_of_a_large_row_group_are_dealt_over_many_tasks(spark, tmp_dir, monkeypatch):
+    rows = spark.range(0, 40_000, numPartitions=1).selectExpr("id", "'copy' as text")
+    rows.unionAll(rows.where("id = 7").crossJoin(spark.range(20_000).select())).coalesce(1).write.parquet(f"{tmp_dir}/lines.parquet")
+    monkeypatch.setattr(tables, "TASK_ROWS", 5_000)
+    lines = tables.read_in_small_tasks(spark, tmp_dir, "lines")
+    assert lines.columns == ["id", "text"]
+    assert lines.where("id = 7").count() == 20_001 and lines.count() == 60_000
+    # Copies of one row are dealt out as well.
+    assert max(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()) < 7_500
+
+
 def test_parts_are_joined_in_their_order(spark, tmp_dir):
     spark.range(0, 1000, numPartitions=12).selectExpr("cast(id as string)").write.text(f"{tmp_dir}/parts")
     join_parts(spark, f"{tmp_dir}/parts", f"{tmp_dir}/file")
