@@ -27,7 +27,8 @@ def trend_fit(points: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_years"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
-        F.corr("y", "x").alias("_r"),
+        # Unlike a squared ``corr``, this doesn't divide by zero where all totals are equal.
+        F.regr_r2("y", "x").alias("_r2"),
         F.var_samp("y").alias("_vy"),
         F.max_by("total_value", "year").alias("last_total"),
         F.max("year").alias("last_year"),
@@ -37,7 +38,7 @@ def trend_fit(points: DataFrame) -> DataFrame:
         "series_id", "n_years",
         F.when(enough, F.col("slope")).alias("slope"),
         F.when(enough, F.col("intercept")).alias("intercept"),
-        F.when(enough & (F.col("_vy") > 0), F.col("_r") * F.col("_r")).alias("r2"),
+        F.when(enough & (F.col("_vy") > 0), F.col("_r2")).alias("r2"),
         "last_total", "last_year",
     )
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from statsync.functions.text import WHITESPACE_CHARS, clean_text, decimal_text, parse_integral
-from statsync.plans import best_year
+from statsync.plans import best_year, trends
 
 PIECES = ["", " ", "\t", " ", "　", "\n", "0", "7", "12", "2014", "-", "+", ".", ".0", ".5", "e1",
           "NaN", ",", "x", "Q01", "1,204.5", "(P)"]
@@ -68,3 +68,11 @@ def test_report_value_text_is_shortest_round_trip(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for r in df.select("v", shortest_decimal("v").alias("s")).collect():
         assert r.s == repr(r.v), (r.v, r.s)
+
+
+def test_trend_of_equal_totals_is_flat(spark):
+    points = spark.createDataFrame([("A", x, 5.0, x, 5.0) for x in (2013, 2014, 2015)] + [("B", x, 2.0 * x, x, 2.0 * x) for x in (2013, 2014)],
+                                   "series_id string, x bigint, y double, year bigint, total_value double")
+    fits = {r.series_id: (r.slope, r.intercept, r.r2) for r in trends.trend_fit(points).collect()}
+    assert fits["A"] == (0.0, 5.0, None)
+    assert fits["B"][0] == 2.0 and abs(fits["B"][2] - 1) < 1e-12
